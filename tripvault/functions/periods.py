@@ -15,13 +15,20 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 # One part of a bound: optional blanks, optional sign, Unicode decimal digits.
 _PART = re.compile(r"\s*[+-]?\d+\s*")
 
 _INT_MIN, _INT_MAX = -(2**31), 2**31 - 1
 
-PARSED_TYPE = "year int, month int, error string"
+PARSED_TYPE = StructType(
+    [
+        StructField("year", IntegerType()),
+        StructField("month", IntegerType()),
+        StructField("error", StringType()),
+    ]
+)
 
 
 def parse_bound(value: str | None) -> tuple[int | None, int | None, str | None]:

@@ -34,6 +34,13 @@ def mean_2dp(col) -> F.Column:
     return F.round(F.avg(col), 2)
 
 
+def mean_amount_2dp(col) -> F.Column:
+    """Mean of a double amount column rounded half up to 2 places, computed in
+    exact decimal arithmetic (amounts taken to 6 places) so a mean that lies
+    exactly on a half cent is not pushed below it by binary summation."""
+    return F.round(F.avg(F.col(col).cast("decimal(20,6)")), 2).cast("double")
+
+
 def count_rows() -> F.Column:
     return F.count(F.lit(1))
 
@@ -293,7 +300,7 @@ def trips_by_pickup_zone(bronze: DataFrame) -> DataFrame:
     return (
         valid_bronze(bronze)
         .groupBy("taxi_category", "PULocationID")
-        .agg(count_rows().alias("trips"), mean_2dp("total_amount").alias("avg_total"))
+        .agg(count_rows().alias("trips"), mean_amount_2dp("total_amount").alias("avg_total"))
         .orderBy("taxi_category", "PULocationID")
     )
 

@@ -234,11 +234,18 @@ SELECT TaxiCategory, PickupYear, PickupMonth, VendorId, CAST(trips AS BIGINT) AS
 FROM g ORDER BY TaxiCategory, PickupYear, PickupMonth, VendorId
 """
 
+# Exact mean of amounts held in micro-units: s = sum, n = rows -> double, 2 places.
+_MEAN_FROM_MICROS = """CAST(sign(s) * ((2 * abs(s) + n * 10000) // (2 * n * 10000)) AS DOUBLE) / 100"""
+
 TRIPS_BY_PICKUP_ZONE_SQL = f"""
-WITH {VALID_TRIPS_CTE}
-SELECT taxi_category, PULocationID, CAST(COUNT(*) AS BIGINT) AS trips,
-       ROUND(AVG(total_amount), 2) AS avg_total
-FROM valid GROUP BY taxi_category, PULocationID ORDER BY taxi_category, PULocationID
+WITH {VALID_TRIPS_CTE},
+g AS (
+  SELECT taxi_category, PULocationID, COUNT(*) AS n,
+         SUM(CAST(ROUND(total_amount * 1000000) AS HUGEINT)) AS s
+  FROM valid GROUP BY taxi_category, PULocationID
+)
+SELECT taxi_category, PULocationID, CAST(n AS BIGINT) AS trips, {_MEAN_FROM_MICROS} AS avg_total
+FROM g ORDER BY taxi_category, PULocationID
 """
 
 TOP_ZONE_PAIRS_SQL = f"""
