@@ -126,3 +126,59 @@ def approx_distinct_zones_by_hour(spark, data_dir):
 
 def top_zone_pairs(spark, data_dir):
     return analysis.top_zone_pairs(bronze_rows(spark, data_dir), 20)
+
+
+# ---- bronze-level profiles and lineage ------------------------------------
+
+def standardize_schema(spark, data_dir):
+    from tripvault.operators.profile import standardize_schema_report
+
+    return standardize_schema_report(spark, read_feed_tables(spark, data_dir))
+
+
+def schema_groups(spark, data_dir):
+    from tripvault.operators.profile import schema_groups_of_tables
+
+    return schema_groups_of_tables(spark, read_feed_tables(spark, data_dir))
+
+
+def bronze_source_files(spark, data_dir):
+    from tripvault.operators import profile
+
+    return profile.bronze_source_files(bronze_rows(spark, data_dir))
+
+
+def bronze_row_count(spark, data_dir):
+    from tripvault.operators import profile
+
+    return profile.bronze_row_count(bronze_rows(spark, data_dir))
+
+
+def column_null_profile(spark, data_dir):
+    from tripvault.operators import profile
+
+    return profile.column_null_profile(bronze_rows(spark, data_dir))
+
+
+def trip_duplicates(spark, data_dir):
+    from tripvault.operators import profile
+
+    return profile.trip_duplicates(read_feed_tables(spark, data_dir))
+
+
+def late_arrivals(spark, data_dir):
+    from tripvault.operators import profile
+
+    return profile.late_arrivals(bronze_rows(spark, data_dir))
+
+
+def silver_reconciliation(spark, data_dir):
+    from tripvault.operators import profile
+
+    return profile.silver_reconciliation(bronze_rows(spark, data_dir))
+
+
+def silver_rejects(spark, data_dir):
+    from tripvault.operators.silver import silver_rejects as rejects
+
+    return rejects(bronze_rows(spark, data_dir)).orderBy("taxi_category", "reason")
