@@ -182,3 +182,71 @@ def silver_rejects(spark, data_dir):
     from tripvault.operators.silver import silver_rejects as rejects
 
     return rejects(bronze_rows(spark, data_dir)).orderBy("taxi_category", "reason")
+
+
+# ---- run requests ----------------------------------------------------------
+
+# Source store of the monthly files (a folder or an object-store prefix).
+DEFAULT_SOURCE_URL = "/lake/taxi_trips/source"
+
+
+def _requests(spark, data_dir):
+    from tripvault.sources.tables import read_table
+
+    return read_table(spark, data_dir, "run_requests")
+
+
+def period_parse(spark, data_dir):
+    from tripvault.plans import requests
+
+    return requests.period_parse(_requests(spark, data_dir))
+
+
+def request_months(spark, data_dir):
+    from tripvault.plans import requests
+
+    return requests.request_months(_requests(spark, data_dir))
+
+
+def run_id_resolve(spark, data_dir):
+    from tripvault.plans import requests
+
+    return requests.run_id_resolve(_requests(spark, data_dir))
+
+
+def feed_list_check(spark, data_dir):
+    from tripvault.plans import requests
+
+    return requests.feed_list_check(_requests(spark, data_dir))
+
+
+def request_quarantine(spark, data_dir):
+    from tripvault.plans import requests
+
+    return requests.request_quarantine(_requests(spark, data_dir))
+
+
+def landing_plan(spark, data_dir):
+    from tripvault.plans import requests
+
+    return requests.landing_plan(_requests(spark, data_dir), DEFAULT_ROOT, DEFAULT_SOURCE_URL)
+
+
+def ingest_run(spark, data_dir):
+    from tripvault.plans import requests
+    from tripvault.sources.tables import read_table
+
+    listing = read_table(spark, data_dir, "landing_files")
+    return requests.ingest_run(_requests(spark, data_dir), listing, DEFAULT_ROOT, DEFAULT_SOURCE_URL)
+
+
+def planned_file_demand(spark, data_dir):
+    from tripvault.plans import requests
+
+    return requests.planned_file_demand(_requests(spark, data_dir), DEFAULT_ROOT, DEFAULT_SOURCE_URL)
+
+
+def run_restarts(spark, data_dir):
+    from tripvault.plans import requests
+
+    return requests.run_restarts(_requests(spark, data_dir))
