@@ -250,3 +250,29 @@ def run_restarts(spark, data_dir):
     from tripvault.plans import requests
 
     return requests.run_restarts(_requests(spark, data_dir))
+
+
+# ---- landing listings ------------------------------------------------------
+
+def _listing(spark, data_dir):
+    from tripvault.sources.tables import read_table
+
+    return read_table(spark, data_dir, "landing_files")
+
+
+def landing_inventory(spark, data_dir):
+    from tripvault.sources import landing
+
+    return landing.landing_inventory(_listing(spark, data_dir), DEFAULT_ROOT)
+
+
+def landing_todo(spark, data_dir):
+    from tripvault.sources import landing
+
+    return landing.landing_todo(spark, _listing(spark, data_dir), DEFAULT_ROOT, "2023/01", "2023/12")
+
+
+def landing_audit(spark, data_dir):
+    from tripvault.sources import landing
+
+    return landing.landing_audit(_listing(spark, data_dir), DEFAULT_ROOT)
