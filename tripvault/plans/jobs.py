@@ -276,3 +276,98 @@ def landing_audit(spark, data_dir):
     from tripvault.sources import landing
 
     return landing.landing_audit(_listing(spark, data_dir), DEFAULT_ROOT)
+
+
+# ---- layer builds (write to the session's shared folder) -------------------
+
+BRONZE_TABLE = "taxi_bronze"
+SILVER_TABLE = "taxi_silver"
+
+
+def lake_root(spark) -> str:
+    """Output root for run folders: ``<spark.checkpoint.dir>/lake``."""
+    from tripvault.session import shared_folder
+
+    return shared_folder(spark) + "/lake"
+
+
+def _build_bronze(spark, data_dir, run_id=DEFAULT_RUN_ID, table=BRONZE_TABLE):
+    from tripvault.plans.pipeline import build_bronze
+
+    return build_bronze(spark, bronze_rows(spark, data_dir, run_id), lake_root(spark), run_id, table)
+
+
+def bronze_build(spark, data_dir):
+    """Write the run's bronze folder and table; return the published rows."""
+    _build_bronze(spark, data_dir)
+    return spark.table(BRONZE_TABLE)
+
+
+def _build_layers(spark, data_dir, run_id=DEFAULT_RUN_ID):
+    from tripvault.plans.pipeline import build_silver
+
+    _build_bronze(spark, data_dir, run_id)
+    return build_silver(spark, lake_root(spark), run_id, BRONZE_TABLE, SILVER_TABLE)
+
+
+def silver_build(spark, data_dir):
+    """Write bronze, then the partitioned silver folder and table; return the
+    published silver rows."""
+    from tripvault.operators.silver import conform_silver
+
+    _build_layers(spark, data_dir)
+    return conform_silver(spark.table(SILVER_TABLE))
+
+
+def read_table_or_path(spark, data_dir):
+    from tripvault import storage
+    from tripvault.functions.paths import layer_folder
+
+    _build_bronze(spark, data_dir)
+    return storage.read_table_or_path(
+        spark, BRONZE_TABLE, layer_folder(lake_root(spark), DEFAULT_RUN_ID, "bronze")
+    )
+
+
+def silver_roundtrip(spark, data_dir):
+    from tripvault import storage
+
+    written = _build_layers(spark, data_dir)
+    return storage.read_silver_folder(spark, written.path)
+
+
+def silver_partition_dirs(spark, data_dir):
+    from tripvault import storage
+
+    written = _build_layers(spark, data_dir)
+    return storage.partition_dirs(spark, written.path).drop("files")
+
+
+def silver_quarantine(spark, data_dir):
+    from tripvault.functions.paths import layer_folder
+    from tripvault.plans.pipeline import write_quarantine
+
+    written = write_quarantine(bronze_rows(spark, data_dir), lake_root(spark), DEFAULT_RUN_ID)
+    return spark.read.parquet(written.path).select(
+        "taxi_category", "source_file", "landing_file", "pickup", "dropoff", "VendorID", "total_amount", "reason"
+    )
+
+
+def silver_partition_merge(spark, data_dir):
+    """A long-lived silver table holds run r1 (files of 2023/01-2023/06);
+    run r2 (files of 2023/06-2023/12) replaces exactly the partitions it
+    holds."""
+    from tripvault import storage
+    from tripvault.operators.bronze import bronze_from_tables
+    from tripvault.operators.silver import conform_silver, transform_silver
+    from tripvault.plans.pipeline import rows_of_period, table_folder
+
+    feeds = read_feed_tables(spark, data_dir)
+    table = "taxi_silver_history"
+    root = lake_root(spark)
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    for run_id, (lo, hi) in (("r1", ("2023/01", "2023/06")), ("r2", ("2023/06", "2023/12"))):
+        part = {f: rows_of_period(df, lo, hi) for f, df in feeds.items()}
+        silver = transform_silver(bronze_from_tables(part, run_id, DEFAULT_ROOT), run_id)
+        storage.merge_partitions(spark, silver, table, table_folder(root, table))
+    return conform_silver(spark.table(table))
