@@ -38,4 +38,7 @@ def shared_folder(spark: SparkSession) -> str:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; name a shared folder for pipeline outputs"
         )
+    if folder.startswith("file:"):
+        # local file system: use the plain path, as file listings report it
+        folder = "/" + folder[len("file:"):].lstrip("/")
     return folder.rstrip("/")
