@@ -134,10 +134,10 @@ def merge_partitions(spark: SparkSession, new_rows: DataFrame, table: str, table
          .option("path", table_path).partitionBy(*partition_by).saveAsTable(table))
         return
     cols = spark.table(table).columns
-    (
-        new_rows.select(*cols)
-        .hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .insertInto(table, overwrite=True)
-    )
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        new_rows.select(*cols).hint("rebalance", *partition_by).write.insertInto(table, overwrite=True)
+    finally:
+        spark.conf.set(key, previous)
