@@ -58,6 +58,8 @@ def publish_table(spark: SparkSession, source_path: str, table: str, table_path:
     if schema:
         reader = reader.schema(schema)
     df = reader.parquet(source_path)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt).option("path", table_path)
     if fmt == "delta":
         writer = writer.option("overwriteSchema", "true")
@@ -69,6 +71,15 @@ def publish_table(spark: SparkSession, source_path: str, table: str, table_path:
         raise RuntimeError(f"publishing table {table} failed: {exc}") from exc
 
 
+def link_table(spark: SparkSession, table: str, path: str) -> None:
+    """Publish a written, unpartitioned Parquet folder as catalog table
+    ``table`` without copying: the table is (re)defined over the folder's
+    files. Rows and load timestamps are those of the folder by construction."""
+    quoted = path.replace("'", "\\'")
+    spark.sql(f"DROP TABLE IF EXISTS {table}")
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{quoted}'")
+
+
 def read_table_or_path(spark: SparkSession, table: str, path: str, schema: str | None = None) -> DataFrame:
     """The catalog table when it exists, else the folder, else an error naming
     both."""
