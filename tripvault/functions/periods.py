@@ -80,14 +80,20 @@ def _parse_bounds(values: pd.Series) -> pd.DataFrame:
     )
 
 
+_PARSE_ONCE = _parse_bounds.asNondeterministic()
+
+
 def parse_bound_col(value: Column) -> Column:
     """Struct ``year int, month int, error string`` for a column of bounds.
 
     Digits of any script (full-width ones included) are not readable by
     Spark's integer cast, so the parse is a small Arrow-batched helper; it
-    touches one short string per request bound.
+    touches one short string per request bound. It is marked
+    non-deterministic only so the optimizer evaluates it once instead of
+    copying it into every filter pushed below it; its result is a pure
+    function of the input.
     """
-    return _parse_bounds(value)
+    return _PARSE_ONCE(value)
 
 
 def month_index_col(year: Column, month: Column) -> Column:
