@@ -35,9 +35,18 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for pipeline outputs"
-        )
+        master = spark.conf.get("spark.master", "")
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; name a shared folder for pipeline outputs"
+            )
+        # single-machine session (tests, notebooks): a fresh scratch folder
+        # stands in for shared storage, set once for the session
+        import tempfile
+
+        folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.sparkContext.setCheckpointDir(folder)
+        folder = spark.sparkContext.getCheckpointDir() or folder
     if folder.startswith("file:"):
         # local file system: use the plain path, as file listings report it
         folder = "/" + folder[len("file:"):].lstrip("/")
