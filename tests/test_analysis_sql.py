@@ -102,3 +102,17 @@ def test_sample_is_repeatable(layers):
     a = analysis.sampled_avg_total_by_month(silver, "YELLOW", 0.01, 11).collect()
     b = analysis.sampled_avg_total_by_month(silver, "YELLOW", 0.01, 11).collect()
     assert a == b
+
+
+def test_top_zone_pairs_reads_each_feed_once(layers):
+    _, bronze, _, _ = layers
+    plan = analysis.top_zone_pairs(bronze, 20)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2
+
+
+def test_skewed_zone_groups_are_combined_before_the_shuffle(layers):
+    _, bronze, _, _ = layers
+    plan = analysis.trips_by_pickup_zone(bronze)._jdf.queryExecution().executedPlan().toString()
+    partial = plan.index("partial_count")
+    exchange = plan.index("Exchange hashpartitioning(taxi_category")
+    assert exchange < partial  # printed top-down: the partial aggregate sits below the exchange

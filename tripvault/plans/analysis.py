@@ -329,18 +329,24 @@ def top_zone_pairs(bronze: DataFrame, top: int = 20, buckets: int = 64) -> DataF
     counts = valid_bronze(bronze).groupBy(*keys).agg(count_rows().alias("trips"))
     order = (F.col("trips").desc(), F.col("PULocationID").asc(), F.col("DOLocationID").asc())
     bucket = F.pmod(F.xxhash64("PULocationID", "DOLocationID"), F.lit(buckets))
+    in_bucket = Window.partitionBy("taxi_category", "bucket")
+    # per bucket: its top-k pairs, each carrying the bucket's total trips, so
+    # the category total needs no second pass over the data
     candidates = (
         counts.withColumn("bucket", bucket)
-        .withColumn("r", F.row_number().over(Window.partitionBy("taxi_category", "bucket").orderBy(*order)))
+        .withColumn("r", F.row_number().over(in_bucket.orderBy(*order)))
+        .withColumn("bucket_total", F.sum("trips").over(in_bucket))
         .where(F.col("r") <= top)
     )
-    totals = counts.groupBy("taxi_category").agg(F.sum("trips").alias("total"))
-    ranked = candidates.withColumn(
-        "rank", F.row_number().over(Window.partitionBy("taxi_category").orderBy(*order))
-    ).where(F.col("rank") <= top)
+    in_category = Window.partitionBy("taxi_category")
+    total = F.sum(F.when(F.col("r") == 1, F.col("bucket_total"))).over(in_category)
+    ranked = (
+        candidates.withColumn("total", total)
+        .withColumn("rank", F.row_number().over(in_category.orderBy(*order)))
+        .where(F.col("rank") <= top)
+    )
     return (
-        ranked.join(totals, "taxi_category")
-        .select(
+        ranked.select(
             "taxi_category",
             F.col("rank").cast("int").alias("rank"),
             "PULocationID",
