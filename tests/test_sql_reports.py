@@ -1,0 +1,37 @@
+"""The SQL-text reports over a named table equal the DataFrame analyses."""
+
+import os
+
+import pytest
+
+from tripvault.operators.bronze import bronze_from_tables
+from tripvault.operators.silver import transform_silver
+from tripvault.plans import analysis, sql_reports
+from tripvault.sources.tables import read_feed_tables
+
+
+@pytest.fixture(scope="module")
+def silver(spark, data_root):
+    s = transform_silver(bronze_from_tables(read_feed_tables(spark, os.path.join(data_root, "sf0.01")), "r", "/x"), "r")
+    s.createOrReplaceTempView("silver_view")
+    return s
+
+
+@pytest.mark.parametrize("report, frame", [
+    (lambda sp: sql_reports.avg_total_by_month(sp, "silver_view"), lambda s: analysis.avg_total_by_month(s)),
+    (lambda sp: sql_reports.avg_passengers_by_hour(sp, "silver_view"), lambda s: analysis.avg_passengers_by_hour(s)),
+    (lambda sp: sql_reports.trips_by_hour_category(sp, "silver_view"), lambda s: analysis.trips_by_hour_category(s)),
+    (lambda sp: sql_reports.rows_by_partition(sp, "silver_view"), lambda s: analysis.rows_by_partition(s)),
+    (lambda sp: sql_reports.avg_total_by_month_since(sp, "silver_view"), lambda s: analysis.avg_total_by_month_since(s)),
+    (lambda sp: sql_reports.avg_passengers_by_hour_for_category(sp, "silver_view"), lambda s: analysis.avg_passengers_by_hour_yellow(s)),
+])
+def test_sql_report_equals_frame(spark, silver, report, frame):
+    a = report(spark)
+    b = frame(silver)
+    assert a.collect() == b.collect()
+    assert a.schema.simpleString() == b.schema.simpleString()
+
+
+def test_missing_table_stops_with_clear_error(spark):
+    with pytest.raises(RuntimeError, match="no_such_silver does not exist"):
+        sql_reports.avg_total_by_month(spark, "no_such_silver")
