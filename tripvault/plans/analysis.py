@@ -356,3 +356,47 @@ def top_zone_pairs(bronze: DataFrame, top: int = 20, buckets: int = 64) -> DataF
         )
         .orderBy("taxi_category", "rank")
     )
+
+
+# Charge columns whose sum makes up a trip's total amount (null counts as 0).
+CHARGE_COLUMNS = (
+    "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount",
+    "improvement_surcharge", "congestion_surcharge", "airport_fee", "ehail_fee",
+)
+
+
+def fare_component_mismatch(bronze: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Valid trips whose total amount differs from the sum of its charges by
+    more than ``tolerance``, per category and pickup month, with their share.
+    A data-quality check: such rows are kept in silver but flag meter or
+    feed errors."""
+    valid = valid_bronze(bronze)
+    charges = None
+    for c in CHARGE_COLUMNS:
+        if c in valid.columns:
+            term = F.coalesce(F.col(c), F.lit(0.0))
+            charges = term if charges is None else charges + term
+    pickup = pickup_col(valid)
+    off = F.abs(F.col("total_amount") - charges) > F.lit(tolerance)
+    keys = ("taxi_category", "pickup_year", "pickup_month")
+    return (
+        valid.select("taxi_category", F.year(pickup).alias("pickup_year"), F.month(pickup).alias("pickup_month"), off.alias("off"))
+        .groupBy(*keys)
+        .agg(count_rows().alias("trips"), F.count_if("off").alias("mismatched"))
+        .withColumn("share", ratio_4dp(F.col("mismatched"), F.col("trips")))
+        .orderBy(*keys)
+    )
+
+
+def payment_type_mix(bronze: DataFrame) -> DataFrame:
+    """Valid trips per category and payment type (null as its own group), with
+    the share of the category and the mean tip rounded to cents."""
+    counts = (
+        valid_bronze(bronze)
+        .groupBy("taxi_category", "payment_type")
+        .agg(count_rows().alias("trips"), mean_amount_2dp("tip_amount").alias("avg_tip"))
+    )
+    total = F.sum("trips").over(Window.partitionBy("taxi_category"))
+    return counts.select(
+        "taxi_category", "payment_type", "trips", ratio_4dp(F.col("trips"), total).alias("share"), "avg_tip"
+    ).orderBy(F.col("taxi_category"), F.col("payment_type").asc_nulls_first())

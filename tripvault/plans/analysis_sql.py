@@ -260,3 +260,46 @@ SELECT taxi_category, CAST(rnk AS INTEGER) AS rank, PULocationID, DOLocationID,
        CAST(trips AS BIGINT) AS trips, ROUND(trips / total, 4) AS share
 FROM r WHERE rnk <= 20 ORDER BY taxi_category, rank
 """
+
+# Valid trips of both feeds with their charges and payment type.
+_VALID_CHARGES_CTE = """
+valid_charges AS (
+  SELECT 'YELLOW' AS taxi_category, CAST(year(tpep_pickup_datetime) AS INTEGER) AS pickup_year,
+         CAST(month(tpep_pickup_datetime) AS INTEGER) AS pickup_month, total_amount,
+         fare_amount + extra + mta_tax + tip_amount + tolls_amount + improvement_surcharge
+           + COALESCE(congestion_surcharge, 0) + COALESCE(Airport_fee, 0) AS charges,
+         CAST(payment_type AS BIGINT) AS payment_type, tip_amount
+  FROM yellow_trips
+  WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+    AND tpep_dropoff_datetime >= tpep_pickup_datetime
+  UNION ALL
+  SELECT 'GREEN', CAST(year(lpep_pickup_datetime) AS INTEGER), CAST(month(lpep_pickup_datetime) AS INTEGER),
+         total_amount,
+         fare_amount + extra + mta_tax + tip_amount + tolls_amount + improvement_surcharge
+           + COALESCE(congestion_surcharge, 0) + COALESCE(ehail_fee, 0),
+         CAST(payment_type AS BIGINT), tip_amount
+  FROM green_trips
+  WHERE lpep_pickup_datetime IS NOT NULL AND lpep_dropoff_datetime IS NOT NULL
+    AND lpep_dropoff_datetime >= lpep_pickup_datetime
+)"""
+
+FARE_COMPONENT_MISMATCH_SQL = f"""
+WITH {_VALID_CHARGES_CTE}
+SELECT taxi_category, pickup_year, pickup_month, CAST(COUNT(*) AS BIGINT) AS trips,
+       CAST(COUNT(*) FILTER (WHERE abs(total_amount - charges) > 0.005) AS BIGINT) AS mismatched,
+       ROUND(COUNT(*) FILTER (WHERE abs(total_amount - charges) > 0.005) / COUNT(*), 4) AS share
+FROM valid_charges GROUP BY ALL ORDER BY ALL
+"""
+
+PAYMENT_TYPE_MIX_SQL = f"""
+WITH {_VALID_CHARGES_CTE},
+g AS (
+  SELECT taxi_category, payment_type, COUNT(*) AS n,
+         SUM(CAST(ROUND(tip_amount * 1000000) AS HUGEINT)) AS s
+  FROM valid_charges GROUP BY taxi_category, payment_type
+)
+SELECT taxi_category, payment_type, CAST(n AS BIGINT) AS trips,
+       ROUND(n / SUM(n) OVER (PARTITION BY taxi_category), 4) AS share,
+       {_MEAN_FROM_MICROS} AS avg_tip
+FROM g ORDER BY taxi_category, payment_type NULLS FIRST
+"""

@@ -371,3 +371,13 @@ def silver_partition_merge(spark, data_dir):
         silver = transform_silver(bronze_from_tables(part, run_id, DEFAULT_ROOT), run_id)
         storage.merge_partitions(spark, silver, table, table_folder(root, table))
     return conform_silver(spark.table(table))
+
+
+# ---- further checks over the feeds -----------------------------------------
+
+def fare_component_mismatch(spark, data_dir):
+    return analysis.fare_component_mismatch(bronze_rows(spark, data_dir))
+
+
+def payment_type_mix(spark, data_dir):
+    return analysis.payment_type_mix(bronze_rows(spark, data_dir))
