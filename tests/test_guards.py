@@ -21,3 +21,21 @@ def test_run_id_required():
 def test_monthly_file_name():
     assert monthly_file_name("yellow", 2023, 5) == "yellow_tripdata_2023-05.parquet"
     assert monthly_file_name("green", 23, 11) == "green_tripdata_23-11.parquet"
+
+
+def test_position_in_group_matches_row_number(spark):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tripvault.functions.ordinal import position_in_group
+
+    rnd = random.Random(3)
+    # one hot group holding most rows, several small ones
+    rows = [("hot", f"p{rnd.randrange(10**9):09d}-{i}") for i in range(3000)]
+    rows += [(f"g{i % 7}", f"q{i:05d}") for i in range(200)]
+    df = spark.createDataFrame(rows, "g string, path string")
+    got = position_in_group(df, ["g"], ["path"], partitions=8)
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("path")) - 1)
+    assert sorted(map(tuple, got.select("g", "path", "pos").collect())) == sorted(map(tuple, want.collect()))
