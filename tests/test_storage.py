@@ -86,3 +86,21 @@ def test_merge_replaces_only_touched_partitions(spark, small, scratch):
     touched = new.select(*keys).distinct()
     expected = old.join(touched, keys, "left_anti").unionByName(new)
     assert _multiset(conform_silver(spark.table("t_hist"))) == _multiset(conform_silver(expected))
+
+
+def test_hot_partition_is_split_into_bounded_files(spark, data_root, scratch):
+    from pyspark.sql import functions as F
+
+    feeds = read_feed_tables(spark, os.path.join(data_root, "sf0.01"))
+    silver = transform_silver(bronze_from_tables(feeds, "t4", "/lake/runs"), "t4")
+    path = f"{scratch}/silver"
+    storage.write_silver_folder(silver, path, max_records_per_file=500)
+    dirs = storage.partition_dirs(spark, path).collect()
+    hot = max(dirs, key=lambda d: d.rows)
+    assert hot.files >= hot.rows // 500
+    per_file = (
+        spark.read.parquet(path).groupBy(F.col("_metadata.file_path")).count().agg(F.max("count")).first()[0]
+    )
+    assert per_file <= 500
+    small = [d for d in dirs if d.rows <= 500]
+    assert all(d.files == 1 for d in small)

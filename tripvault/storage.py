@@ -113,8 +113,8 @@ def read_silver_folder(spark: SparkSession, path: str) -> DataFrame:
     return conform_silver(spark.read.schema(SILVER_SCHEMA_DDL).parquet(path))
 
 
-def write_silver_folder(silver: DataFrame, path: str) -> int:
-    return write_folder(silver, path, SILVER_FOLDER_PARTITIONS)
+def write_silver_folder(silver: DataFrame, path: str, max_records_per_file: int = 5_000_000) -> int:
+    return write_folder(silver, path, SILVER_FOLDER_PARTITIONS, max_records_per_file)
 
 
 def publish_silver_table(spark: SparkSession, silver_path: str, table: str, table_path: str, fmt: str = "parquet") -> None:
