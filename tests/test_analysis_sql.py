@@ -37,6 +37,7 @@ CASES = [
     ("top_zone_pairs", lambda s, b: analysis.top_zone_pairs(b, 20), S.TOP_ZONE_PAIRS_SQL),
     ("fare_component_mismatch", lambda s, b: analysis.fare_component_mismatch(b), S.FARE_COMPONENT_MISMATCH_SQL),
     ("payment_type_mix", lambda s, b: analysis.payment_type_mix(b), S.PAYMENT_TYPE_MIX_SQL),
+    ("trip_plausibility", lambda s, b: analysis.trip_plausibility(b), S.TRIP_PLAUSIBILITY_SQL),
     ("bronze_row_count", lambda s, b: profile.bronze_row_count(b), profile_sql.BRONZE_ROW_COUNT_SQL),
     ("bronze_source_files", lambda s, b: profile.bronze_source_files(b), profile_sql.BRONZE_SOURCE_FILES_SQL),
     ("silver_rejects", lambda s, b: silver_rejects(b), profile_sql.SILVER_REJECTS_SQL),

@@ -30,7 +30,7 @@ REPORTS = {
         "silver_reconciliation", "silver_rejects", "period_parse", "request_months", "run_id_resolve",
         "feed_list_check", "request_quarantine", "landing_plan", "ingest_run", "planned_file_demand",
         "run_restarts", "landing_inventory", "landing_todo", "landing_audit", "fare_component_mismatch",
-        "payment_type_mix",
+        "payment_type_mix", "trip_plausibility",
     )
 }
 

@@ -400,3 +400,35 @@ def payment_type_mix(bronze: DataFrame) -> DataFrame:
     return counts.select(
         "taxi_category", "payment_type", "trips", ratio_4dp(F.col("trips"), total).alias("share"), "avg_tip"
     ).orderBy(F.col("taxi_category"), F.col("payment_type").asc_nulls_first())
+
+
+def trip_plausibility(bronze: DataFrame, max_miles: float = 100.0, max_mph: float = 100.0) -> DataFrame:
+    """Valid trips per category and pickup month with counts of implausible
+    values that silver keeps: zero distance, distance over ``max_miles``,
+    average speed over ``max_mph`` (trips with a positive duration) and zero
+    passengers."""
+    valid = valid_bronze(bronze)
+    pickup = pickup_col(valid)
+    dropoff = dropoff_col(valid)
+    hours = (F.unix_micros(dropoff.cast("timestamp")) - F.unix_micros(pickup.cast("timestamp"))) / F.lit(3_600_000_000.0)
+    distance = F.col("trip_distance")
+    keys = ("taxi_category", "pickup_year", "pickup_month")
+    return (
+        valid.select(
+            "taxi_category",
+            F.year(pickup).alias("pickup_year"),
+            F.month(pickup).alias("pickup_month"),
+            distance.alias("d"),
+            hours.alias("h"),
+            F.col("passenger_count").alias("p"),
+        )
+        .groupBy(*keys)
+        .agg(
+            count_rows().alias("trips"),
+            F.count_if(F.col("d") == 0).alias("zero_distance"),
+            F.count_if(F.col("d") > max_miles).alias("over_max_miles"),
+            F.count_if((F.col("h") > 0) & (F.col("d") > F.lit(max_mph) * F.col("h"))).alias("over_max_mph"),
+            F.count_if(F.col("p") == 0).alias("zero_passengers"),
+        )
+        .orderBy(*keys)
+    )

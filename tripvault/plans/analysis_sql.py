@@ -303,3 +303,28 @@ SELECT taxi_category, payment_type, CAST(n AS BIGINT) AS trips,
        {_MEAN_FROM_MICROS} AS avg_tip
 FROM g ORDER BY taxi_category, payment_type NULLS FIRST
 """
+
+TRIP_PLAUSIBILITY_SQL = """
+WITH v AS (
+  SELECT 'YELLOW' AS taxi_category, tpep_pickup_datetime AS pickup, tpep_dropoff_datetime AS dropoff,
+         trip_distance, CAST(passenger_count AS DOUBLE) AS passenger_count
+  FROM yellow_trips
+  WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL
+    AND tpep_dropoff_datetime >= tpep_pickup_datetime
+  UNION ALL
+  SELECT 'GREEN', lpep_pickup_datetime, lpep_dropoff_datetime, trip_distance, passenger_count
+  FROM green_trips
+  WHERE lpep_pickup_datetime IS NOT NULL AND lpep_dropoff_datetime IS NOT NULL
+    AND lpep_dropoff_datetime >= lpep_pickup_datetime
+), k AS (
+  SELECT taxi_category, CAST(year(pickup) AS INTEGER) AS pickup_year, CAST(month(pickup) AS INTEGER) AS pickup_month,
+         trip_distance AS d, (epoch_us(dropoff) - epoch_us(pickup)) / 3600000000.0 AS h, passenger_count AS p
+  FROM v
+)
+SELECT taxi_category, pickup_year, pickup_month, CAST(COUNT(*) AS BIGINT) AS trips,
+       CAST(COUNT(*) FILTER (WHERE d = 0) AS BIGINT) AS zero_distance,
+       CAST(COUNT(*) FILTER (WHERE d > 100.0) AS BIGINT) AS over_max_miles,
+       CAST(COUNT(*) FILTER (WHERE h > 0 AND d > 100.0 * h) AS BIGINT) AS over_max_mph,
+       CAST(COUNT(*) FILTER (WHERE p = 0) AS BIGINT) AS zero_passengers
+FROM k GROUP BY ALL ORDER BY ALL
+"""

@@ -381,3 +381,7 @@ def fare_component_mismatch(spark, data_dir):
 
 def payment_type_mix(spark, data_dir):
     return analysis.payment_type_mix(bronze_rows(spark, data_dir))
+
+
+def trip_plausibility(spark, data_dir):
+    return analysis.trip_plausibility(bronze_rows(spark, data_dir))
