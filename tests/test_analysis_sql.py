@@ -6,7 +6,7 @@ import pytest
 
 from tripvault.operators import profile, profile_sql
 from tripvault.operators.bronze import bronze_from_tables
-from tripvault.operators.silver import silver_rejects, transform_silver
+from tripvault.operators.silver import silver_quarantine, silver_rejects, transform_silver
 from tripvault.plans import analysis
 from tripvault.plans import analysis_sql as S
 from tripvault.sources.tables import read_feed_tables
@@ -43,6 +43,7 @@ CASES = [
     ("silver_rejects", lambda s, b: silver_rejects(b), profile_sql.SILVER_REJECTS_SQL),
     ("silver_reconciliation", lambda s, b: profile.silver_reconciliation(b), profile_sql.SILVER_RECONCILIATION_SQL),
     ("late_arrivals", lambda s, b: profile.late_arrivals(b), profile_sql.LATE_ARRIVALS_SQL),
+    ("quarantine_by_file", lambda s, b: profile.quarantine_by_file(silver_quarantine(b)), profile_sql.QUARANTINE_BY_FILE_SQL),
 ]
 
 

@@ -160,8 +160,24 @@ def silver_reconciliation(bronze: DataFrame) -> DataFrame:
     )
 
 
+def quarantine_by_file(quarantine: DataFrame) -> DataFrame:
+    """Rejected rows per feed, landing file and reason, from the rows a run
+    wrote to its quarantine folder (the folder is partitioned by reason, so a
+    filter on the reason prunes folders). Counts are combined on the map side
+    before the shuffle on (category, file, reason)."""
+    return (
+        quarantine.groupBy(
+            feed_of_category(F.col("taxi_category")).alias("feed"),
+            F.col(LANDING_FILE_COLUMN).alias("landing_file"),
+            F.col("reason"),
+        )
+        .agg(F.count(F.lit(1)).alias("rows"))
+        .orderBy("feed", "landing_file", "reason")
+    )
+
+
 __all__ = [
     "bronze_row_count", "bronze_source_files", "column_null_profile", "contract_matches",
-    "late_arrivals", "schema_groups_of_tables", "silver_reconciliation", "standardize_schema_report",
+    "late_arrivals", "quarantine_by_file", "schema_groups_of_tables", "silver_reconciliation", "standardize_schema_report",
     "trip_duplicates",
 ]

@@ -48,6 +48,12 @@ SELECT feed, landing_file, CAST(COUNT(*) AS BIGINT) AS bronze_rows,
 FROM reasons GROUP BY feed, landing_file ORDER BY feed, landing_file
 """
 
+QUARANTINE_BY_FILE_SQL = f"""
+WITH {_REASONS}
+SELECT feed, landing_file, reason, CAST(COUNT(*) AS BIGINT) AS rows
+FROM reasons WHERE reason IS NOT NULL GROUP BY feed, landing_file, reason ORDER BY feed, landing_file, reason
+"""
+
 LATE_ARRIVALS_SQL = f"""
 WITH {_REASONS},
 k AS (

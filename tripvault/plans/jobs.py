@@ -353,6 +353,16 @@ def silver_quarantine(spark, data_dir):
     )
 
 
+def quarantine_by_file(spark, data_dir):
+    """Write the run's quarantine folder, then report it per landing file and
+    reason from the written rows (what an operator reads after a run)."""
+    from tripvault.operators.profile import quarantine_by_file as by_file
+    from tripvault.plans.pipeline import write_quarantine
+
+    written = write_quarantine(bronze_rows(spark, data_dir), lake_root(spark), DEFAULT_RUN_ID)
+    return by_file(spark.read.parquet(written.path))
+
+
 def silver_partition_merge(spark, data_dir):
     """A long-lived silver table holds run r1 (files of 2023/01-2023/06);
     run r2 (files of 2023/06-2023/12) replaces exactly the partitions it
