@@ -98,3 +98,39 @@ def test_date_parts_ignore_session_time_zone(spark, feeds):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert hours == [10, 10, 11, 23]
+
+
+def _month_edges(spark):
+    edges = [
+        None,
+        T(2022, 12, 31, 23, 59, 59, 999999), T(2023, 1, 1, 0, 0), T(2023, 1, 31, 23, 59, 59, 999999),
+        T(2023, 2, 1, 0, 0), T(2023, 4, 30, 23, 59, 59, 999999), T(2023, 5, 1, 0, 0),
+        T(2023, 5, 31, 23, 59, 59, 999999), T(2023, 6, 1, 0, 0), T(2023, 12, 31, 23, 59, 59, 999999),
+        T(2024, 1, 1, 0, 0), T(1999, 5, 15, 12, 0),
+    ]
+    rows = [(1, p, p, 1.0, 1.0, "yellow_tripdata_2023-05.parquet") for p in edges]
+    yellow = spark.createDataFrame(
+        rows,
+        "VendorID bigint, tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, "
+        "passenger_count double, total_amount double, landing_file string",
+    )
+    return bronze_from_tables({"yellow": yellow}, "r", "/lake")
+
+
+@pytest.mark.parametrize(
+    "first, last",
+    [((2023, 5), (2023, 5)), ((2023, 1), (2023, 1)), ((2023, 12), (2023, 12)), ((2023, 1), None), ((2023, 2), (2023, 5))],
+)
+def test_pickup_months_keeps_exactly_the_months(spark, first, last):
+    from tripvault.operators.silver import pickup_col, pickup_months
+
+    bronze = _month_edges(spark)
+    p = pickup_col(bronze)
+    idx = F.year(p) * 12 + F.month(p)
+    want = idx >= F.lit(first[0] * 12 + first[1])
+    if last is not None:
+        want = want & (idx <= F.lit(last[0] * 12 + last[1]))
+    key = F.coalesce(p.cast("string"), F.lit("null"))
+    got = sorted(r[0] for r in pickup_months(bronze, first, last).select(key).collect())
+    expected = sorted(r[0] for r in bronze.where(want).select(key).collect())
+    assert got == expected and got

@@ -44,6 +44,34 @@ def valid_trip_col(pickup: Column, dropoff: Column) -> Column:
     return pickup.isNotNull() & dropoff.isNotNull() & (dropoff >= pickup)
 
 
+def _month_start(pickup_type: str, year: int, month: int) -> Column:
+    """Midnight of the first day of a month as a literal of the pickup
+    column's own type (a wall-clock text cast, so no time zone is involved
+    for timestamp_ntz)."""
+    return F.lit(f"{year:04d}-{month:02d}-01 00:00:00").cast(pickup_type)
+
+
+def pickup_months(bronze: DataFrame, first: tuple[int, int], last: tuple[int, int] | None = None) -> DataFrame:
+    """Bronze rows whose pickup falls in the months ``first`` .. ``last``
+    (inclusive; no upper bound when ``last`` is None).
+
+    The bound is a range on the raw pickup column, which is what a reader of
+    the feeds can skip on: Spark pushes it into each feed's Parquet scan, so
+    row groups whose pickup statistics lie outside the months are not read.
+    It selects exactly the rows whose ``year(pickup)``/``month(pickup)`` lie
+    in the range, so a report that filters on the silver date parts gives
+    the same result with or without it.
+    """
+    pickup = pickup_col(bronze)
+    pickup_type = bronze.select(pickup.alias("p")).schema["p"].dataType.simpleString()
+    cond = pickup >= _month_start(pickup_type, *first)
+    if last is not None:
+        y, m = last
+        y, m = (y + 1, 1) if m == 12 else (y, m + 1)
+        cond = cond & (pickup < _month_start(pickup_type, y, m))
+    return bronze.where(cond)
+
+
 def valid_bronze(bronze: DataFrame) -> DataFrame:
     """Bronze rows that pass the silver filter, bronze columns unchanged."""
     return bronze.where(valid_trip_col(pickup_col(bronze), dropoff_col(bronze)))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripvault.operators.bronze import bronze_from_tables
-from tripvault.operators.silver import transform_silver
+from tripvault.operators.silver import pickup_months, transform_silver
 from tripvault.plans import analysis
 from tripvault.sources.tables import read_feed_tables
 
@@ -28,16 +28,24 @@ def silver_rows(spark: SparkSession, data_dir: str, run_id: str = DEFAULT_RUN_ID
     return transform_silver(bronze_rows(spark, data_dir, run_id), run_id)
 
 
+def silver_of_months(spark: SparkSession, data_dir: str, first: tuple[int, int],
+                     last: tuple[int, int] | None = None) -> DataFrame:
+    """Silver rows of a pickup-month range, with the range pushed into the
+    feed scans (row groups outside it are skipped). For reports that select
+    those months themselves: the result is the same, the scan is smaller."""
+    return transform_silver(pickup_months(bronze_rows(spark, data_dir), first, last), DEFAULT_RUN_ID)
+
+
 def avg_total_by_month(spark, data_dir):
     return analysis.avg_total_by_month(silver_rows(spark, data_dir), "YELLOW")
 
 
 def avg_passengers_by_hour(spark, data_dir):
-    return analysis.avg_passengers_by_hour(silver_rows(spark, data_dir), 2023, 5)
+    return analysis.avg_passengers_by_hour(silver_of_months(spark, data_dir, (2023, 5), (2023, 5)), 2023, 5)
 
 
 def trips_by_hour_category(spark, data_dir):
-    return analysis.trips_by_hour_category(silver_rows(spark, data_dir), 2023, 2)
+    return analysis.trips_by_hour_category(silver_of_months(spark, data_dir, (2023, 2), (2023, 2)), 2023, 2)
 
 
 def rows_by_partition(spark, data_dir):
@@ -45,11 +53,11 @@ def rows_by_partition(spark, data_dir):
 
 
 def avg_total_by_month_since(spark, data_dir):
-    return analysis.avg_total_by_month_since(silver_rows(spark, data_dir), "YELLOW", 2023)
+    return analysis.avg_total_by_month_since(silver_of_months(spark, data_dir, (2023, 1)), "YELLOW", 2023)
 
 
 def avg_passengers_by_hour_yellow(spark, data_dir):
-    return analysis.avg_passengers_by_hour_yellow(silver_rows(spark, data_dir), "YELLOW", 2023, 5)
+    return analysis.avg_passengers_by_hour_yellow(silver_of_months(spark, data_dir, (2023, 5), (2023, 5)), "YELLOW", 2023, 5)
 
 
 def trips_by_month_category(spark, data_dir):
@@ -61,7 +69,7 @@ def avg_total_by_month_category(spark, data_dir):
 
 
 def avg_passengers_by_hour_category(spark, data_dir):
-    return analysis.avg_passengers_by_hour_category(silver_rows(spark, data_dir), 2023, 5)
+    return analysis.avg_passengers_by_hour_category(silver_of_months(spark, data_dir, (2023, 5), (2023, 5)), 2023, 5)
 
 
 def distinct_vendors_by_month(spark, data_dir):
@@ -69,7 +77,7 @@ def distinct_vendors_by_month(spark, data_dir):
 
 
 def avg_total_by_hour_category(spark, data_dir):
-    return analysis.avg_total_by_hour_category(silver_rows(spark, data_dir), 2023, 5)
+    return analysis.avg_total_by_hour_category(silver_of_months(spark, data_dir, (2023, 5), (2023, 5)), 2023, 5)
 
 
 def trips_by_year_month_hour(spark, data_dir):
@@ -81,7 +89,7 @@ def avg_passengers_by_month_category(spark, data_dir):
 
 
 def trip_duration_by_hour(spark, data_dir):
-    return analysis.trip_duration_by_hour(silver_rows(spark, data_dir), 2023, 5)
+    return analysis.trip_duration_by_hour(silver_of_months(spark, data_dir, (2023, 5), (2023, 5)), 2023, 5)
 
 
 def out_of_period_rows(spark, data_dir):
@@ -109,7 +117,7 @@ def approx_total_quantiles_by_month(spark, data_dir):
 
 
 def approx_duration_median_by_hour(spark, data_dir):
-    return analysis.approx_duration_median_by_hour(silver_rows(spark, data_dir), 2023, 5)
+    return analysis.approx_duration_median_by_hour(silver_of_months(spark, data_dir, (2023, 5), (2023, 5)), 2023, 5)
 
 
 def sampled_avg_total_by_month(spark, data_dir):
