@@ -39,3 +39,29 @@ def test_position_in_group_matches_row_number(spark):
     got = position_in_group(df, ["g"], ["path"], partitions=8)
     want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("path")) - 1)
     assert sorted(map(tuple, got.select("g", "path", "pos").collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_shuffle_partitions_follow_input_size(spark):
+    from tripvault.session import (
+        PARTITION_TARGET_BYTES, RECOMMENDED_CONF, apply_recommended_conf, shuffle_partitions_for,
+    )
+
+    assert shuffle_partitions_for(0) == 200
+    assert shuffle_partitions_for(100 * PARTITION_TARGET_BYTES + 1) == 200
+    assert shuffle_partitions_for(1000 * PARTITION_TARGET_BYTES) == 1000
+    assert shuffle_partitions_for(1000 * PARTITION_TARGET_BYTES + 1) == 1001
+    assert shuffle_partitions_for(100 * 2**40) == 409600
+    with pytest.raises(ValueError):
+        shuffle_partitions_for(-1)
+    keys = [*RECOMMENDED_CONF, "spark.sql.shuffle.partitions"]
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        apply_recommended_conf(spark, 300 * PARTITION_TARGET_BYTES)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "300"
+        assert spark.conf.get("spark.sql.files.maxPartitionBytes") == "256m"
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)

@@ -30,7 +30,7 @@ REPORTS = {
         "silver_reconciliation", "silver_rejects", "period_parse", "request_months", "run_id_resolve",
         "feed_list_check", "request_quarantine", "landing_plan", "ingest_run", "planned_file_demand",
         "run_restarts", "landing_inventory", "landing_todo", "landing_audit", "fare_component_mismatch",
-        "payment_type_mix", "trip_plausibility",
+        "payment_type_mix", "trip_plausibility", "quarantine_by_file",
     )
 }
 
@@ -42,12 +42,14 @@ def main(argv=None) -> int:
     rep.add_argument("name", choices=sorted(REPORTS))
     rep.add_argument("--tables", required=True)
     rep.add_argument("--limit", type=int, default=50)
+    rep.add_argument("--input-bytes", type=int, help="size of the input, to size shuffle partitions")
     run = sub.add_parser("run")
     run.add_argument("--tables", required=True)
     run.add_argument("--request-id", type=int, required=True)
     run.add_argument("--out", required=True)
     run.add_argument("--source", required=True)
     run.add_argument("--bronze-table", default="taxi_bronze")
+    run.add_argument("--input-bytes", type=int, help="size of the input, to size shuffle partitions")
     run.add_argument("--silver-table", default="taxi_silver")
     sub.add_parser("list")
     args = parser.parse_args(argv)
@@ -61,7 +63,7 @@ def main(argv=None) -> int:
     from tripvault.session import apply_recommended_conf
 
     spark = SparkSession.builder.appName(f"tripvault-{args.command}").getOrCreate()
-    apply_recommended_conf(spark)
+    apply_recommended_conf(spark, args.input_bytes)
     if args.command == "report":
         REPORTS[args.name](spark, args.tables).show(args.limit, truncate=False)
         return 0

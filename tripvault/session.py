@@ -13,12 +13,38 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # scan splits and post-shuffle partitions of about 256 MiB: large enough
+    # to keep the task count manageable on very large inputs, small enough to
+    # stay in executor memory without spilling
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
 }
 
+# Target bytes of input per shuffle partition when sizing from the input.
+PARTITION_TARGET_BYTES = 256 << 20
 
-def apply_recommended_conf(spark: SparkSession) -> None:
+
+def shuffle_partitions_for(input_bytes: int, minimum: int = 200) -> int:
+    """Shuffle partitions for a job reading ``input_bytes`` of Parquet.
+
+    Row-level shuffles (duplicate detection, the rebalance before a
+    partitioned write) move about as many bytes as they read; with one
+    partition per 256 MiB of input no reducer holds more than it can sort in
+    memory, and adaptive execution merges partitions that turn out small
+    (aggregates, which shuffle only their partial results).
+    """
+    if input_bytes < 0:
+        raise ValueError("input_bytes must not be negative")
+    return max(minimum, -(-input_bytes // PARTITION_TARGET_BYTES))
+
+
+def apply_recommended_conf(spark: SparkSession, input_bytes: int | None = None) -> None:
+    """Set :data:`RECOMMENDED_CONF`; with the job's input size, also size
+    ``spark.sql.shuffle.partitions`` from it."""
     for key, value in RECOMMENDED_CONF.items():
         spark.conf.set(key, value)
+    if input_bytes is not None:
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(input_bytes)))
 
 
 def shared_folder(spark: SparkSession) -> str:
