@@ -104,3 +104,19 @@ def test_hot_partition_is_split_into_bounded_files(spark, data_root, scratch):
     assert per_file <= 500
     small = [d for d in dirs if d.rows <= 500]
     assert all(d.files == 1 for d in small)
+
+
+def test_quarantine_report_from_the_written_folder(spark, data_root, scratch):
+    """Rejected rows written to a run's quarantine folder (partitioned by
+    reason) and read back give the same per-file report as the rows before
+    the write, and the rejected total matches the bronze/silver difference."""
+    from tripvault.operators.profile import quarantine_by_file, silver_reconciliation
+    from tripvault.operators.silver import silver_quarantine
+    from tripvault.plans.pipeline import write_quarantine
+
+    bronze = bronze_from_tables(read_feed_tables(spark, os.path.join(data_root, "odd")), "q", "/lake")
+    written = write_quarantine(bronze, scratch, "q")
+    back = quarantine_by_file(spark.read.parquet(written.path)).collect()
+    assert back == quarantine_by_file(silver_quarantine(bronze)).collect()
+    assert written.rows > 0 and sum(r["rows"] for r in back) == written.rows
+    assert written.rows == sum(r["rejected"] for r in silver_reconciliation(bronze).collect())
