@@ -37,3 +37,12 @@ def words_of(text: Column) -> Column:
     an empty array for a null or blank text."""
     trimmed = F.btrim(F.coalesce(text, F.lit("")), F.lit(BREAKS))
     return F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "[ \\t-\\r]+"))
+
+
+def sieve(df: DataFrame, wanted: DataFrame, *cols: str) -> DataFrame:
+    """Drop most rows of ``df`` whose ``cols`` do not occur in ``wanted``,
+    before a join shuffles the rest. What is broadcast is the set of hash
+    buckets in use, at most a million numbers for any input."""
+    bucket = F.pmod(F.xxhash64(*cols), F.lit(1 << 20)).cast("int")
+    used = wanted.select(bucket.alias("_bucket")).distinct()
+    return df.withColumn("_bucket", bucket).join(F.broadcast(used), "_bucket", "left_semi").drop("_bucket")

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripvault.llm import fingerprints, language_id, near_dedup, packing, sharding
+from tripvault.llm import fingerprints, language_id, line_dedup, near_dedup, packing, quality_rules, secret_scan, sharding, subword_lattice
 from tripvault.session import shared_folder
 from tripvault.sources.tables import read_table
 
@@ -42,3 +42,28 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint of each document, of an edited text, and their likeness."""
     return fingerprints.edit_resistance(read_table(spark, data_dir, "documents"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and verdict on the quality of each document."""
+    return quality_rules.rated(read_table(spark, data_dir, "documents"), carry=["doc_id"]).select("doc.doc_id", "quality.*")
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets found in each document, by kind and place."""
+    ledger = f"{shared_folder(spark)}/secret-ledgers/{uuid4().hex}"
+    found = secret_scan.scan(read_table(spark, data_dir, "documents"), ledger)
+    count = lambda kind: F.size(F.filter("findings", lambda x: x["rule"] == kind)).cast("long").alias(f"n_{kind}")
+    spans = F.array_join(F.transform("findings", lambda x: F.concat_ws(":", x["rule"], x["start"], x["end"])), ",")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"), F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that occur before, exactly or nearly."""
+    return line_dedup.without_repeated_lines(read_table(spark, data_dir, "documents"))
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Piece ids of each document."""
+    pieces = subword_lattice.piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return subword_lattice.encode(read_table(spark, data_dir, "documents"), pieces)
