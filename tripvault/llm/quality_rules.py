@@ -26,7 +26,7 @@ RUN = 8  # words in a run that counts as repeated when found again
 # Each measure is "the smaller the better".
 RULES = {
     "symbols_per_word": (0.02, 0.10),
-    "marks_in_words": (0.15, 0.28),  # share of characters in words that are not letters
+    "marks_in_words": (0.12, 0.18),  # share of characters in words that are not letters
     "repeated_words": (0.10, 0.25),
     "repeated_lines": (0.05, 0.30),
     "word_length_off": (3.0, 6.0),  # distance of the mean word length from six letters
@@ -92,33 +92,38 @@ def _votes(m: str) -> list[Column]:
 
 def _log_odds(votes: list[Column], model: dict) -> Column:
     """Log odds that a text with these votes is good."""
-    parts = [F.when(v == 1, log(g / (1 - b))).when(v == -1, log((1 - g) / b)).otherwise(0.0) for v, g, b in zip(votes, model["good"], model["bad"])]
+    parts = [F.when(v == 1, log(r["good"][1] / r["bad"][1])).when(v == -1, log(r["good"][-1] / r["bad"][-1])).otherwise(0.0) for v, r in zip(votes, model["rules"])]
     return reduce(lambda a, b: a + b, parts, F.lit(log(model["share"] / (1 - model["share"]))))
 
 
+# Where the estimation starts: most texts are good, few of those get a bad vote,
+# and a bad text gets one from some of the rules.
+START = {"good": {1: 0.9, -1: 0.02}, "bad": {1: 0.6, -1: 0.3}}
+
+
 def estimate(patterns: DataFrame) -> dict:
-    """Share of good texts and, for each rule, how often it is right about good
-    and about bad ones, from a table of vote patterns v0, v1, ... and their
-    number n (at most three to the power of the rules, for any input).
+    """Share of good texts and how often each rule votes either way on good and
+    on bad ones, from a table of vote patterns v0, v1, ... and their number n
+    (at most three to the power of the rules, for any input).
 
-    Every rule counts as right at least somewhat more often than not, which
-    settles which of the two groups is the good one.
+    A vote never counts against its own direction, which settles which of the
+    two groups is the good one.
     """
     votes = [F.col(f"v{i}") for i in range(len(RULES))]
-    model = {"share": 0.8, "good": [0.8] * len(RULES), "bad": [0.8] * len(RULES)}
-    within = lambda x, low, high: min(high, max(low, x))
+    model = {"share": 0.8, "rules": [START] * len(RULES)}
     for _ in range(ROUNDS):
         good = F.col("n") / (1 + F.exp(-_log_odds(votes, model)))
-        bad = F.col("n") - good
-        sums = [F.sum(good), F.sum("n")]
-        for v in votes:
-            sums += [F.sum(F.when(v == 1, good)), F.sum(F.when(v != 0, good)), F.sum(F.when(v == -1, bad)), F.sum(F.when(v != 0, bad))]
-        s = [x or 0.0 for x in patterns.agg(*[x.alias(f"s{i}") for i, x in enumerate(sums)]).first()]
-        model = {
-            "share": within((s[0] + 8) / (s[1] + 10), 0.05, 0.99),
-            "good": [within((s[i] + 8) / (s[i + 1] + 10), 0.55, 0.995) for i in range(2, len(s), 4)],
-            "bad": [within((s[i + 2] + 8) / (s[i + 3] + 10), 0.55, 0.995) for i in range(2, len(s), 4)],
-        }
+        weight = {"good": good, "bad": F.col("n") - good}
+        sums = {(kind, i, way): F.sum(F.when(v == way, weight[kind])) for kind in weight for i, v in enumerate(votes) for way in (1, -1)}
+        totals = patterns.agg(F.sum(weight["good"]), F.sum(weight["bad"]), *sums.values()).first()
+        n = {"good": totals[0] or 0.0, "bad": totals[1] or 0.0}
+        rules = [{"good": {}, "bad": {}} for _ in RULES]
+        for (kind, i, way), found in zip(sums, totals[2:]):
+            rules[i][kind][way] = ((found or 0.0) + 10 * START[kind][way]) / (n[kind] + 10)
+        for r in rules:
+            r["bad"][1] = min(r["bad"][1], r["good"][1])
+            r["good"][-1] = min(r["good"][-1], r["bad"][-1])
+        model = {"share": (n["good"] + 8) / (n["good"] + n["bad"] + 10), "rules": rules}
     return model
 
 

@@ -56,7 +56,7 @@ def _findings(blobs: DataFrame, rules: list[Rule]) -> DataFrame:
     per_rule = F.array(*[
         F.struct(F.lit(r.name).alias("rule"), F.lit(r.least).alias("least"), F.when(F.array_contains("pending", r.name), _hits(F.col("text"), r)).alias("hits")) for r in rules])
     hits = blobs.select("blob", F.explode(F.filter(per_rule, lambda x: x["hits"].isNotNull())).alias("r")).select(
-        "blob", "r.rule", "r.least", F.posexplode("r.hits").alias("at", "hit"))
+        "blob", "r.rule", "r.least", F.posexplode("r.hits").alias("at", "hit")).distinct()  # a repeated row brings the same text twice
     so_far = Window.partitionBy("blob", "rule").orderBy("at")
     end = F.sum(F.col("hit.gap") + F.coalesce("hit.whole", F.lit(0))).over(so_far)
     return (
