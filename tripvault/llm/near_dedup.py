@@ -29,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripvault.llm.common import keep
+from tripvault.llm.common import keep, sieve
 from tripvault.llm.components import connected_components
 
 BANDS, ROWS = 28, 5
@@ -188,7 +188,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         .select("family", "id", "row", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
     )
     links = (
-        source.join(placed, ["id", "row"]).select("family", "a", "b", "id", "text")
+        sieve(source, families, "id", "row").join(placed, ["id", "row"]).select("family", "a", "b", "id", "text")
         .groupBy("family", "a", "b").applyInArrow(_searched(shingle_words, similarity), "u long, v long")
     )
     found = connected_components(links, "u", "v")

@@ -11,6 +11,7 @@ one sequence more than packing everything together.
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,25 +28,42 @@ GROUP_PIECES = 20_000
 
 class _WordIds(dict):
     """Token ids of each blank-separated run of text seen so far, as packed
-    unsigned 32-bit integers; emptied when it grows too large."""
+    unsigned 32-bit integers. When it is full, only what was met since it was
+    last full is remembered."""
+
+    LIMIT = 400_000
 
     def __init__(self, path: str):
         super().__init__()
         from tokenizers import Tokenizer
 
         self.encode = Tokenizer.from_file(path).encode
+        self.before: dict[bytes, bytes] = {}
 
-    def __missing__(self, run: str) -> bytes:
-        if len(self) > 500_000:
+    def __missing__(self, run: bytes) -> bytes:
+        if len(self) >= self.LIMIT:
+            self.before = dict(self)
             self.clear()
-        value = self[run] = np.array(self.encode(run, add_special_tokens=False).ids, "<u4").tobytes()
+        value = self.before.get(run)
+        if value is None:
+            text = run.decode("utf-8", "surrogatepass")
+            if len(text) > 1 and text[-1] in ".," and text[-2].isalpha():
+                value = self[run[:-1]] + self[run[-1:]]  # a final mark is a token of its own
+            else:
+                value = array("I", self.encode(text, add_special_tokens=False).ids).tobytes()
+        self[run] = value
         return value
 
 
 def _token_ids(text: str | None, known: _WordIds) -> bytes:
-    """Ids of a whole text. The tokenizer drops white space and never joins
-    across it, so a text's ids are those of its blank-separated runs."""
-    return b"".join(map(known.__getitem__, text.replace("\n", " ").split(" "))) if text else b""
+    """Ids of a whole text. The tokenizer ignores case, drops white space and
+    never joins across it, so a text's ids are those of its blank-separated
+    runs. Case matters only in the names of special tokens."""
+    if not text:
+        return b""
+    data = text.encode("utf-8", "surrogatepass")
+    data = data if b"<|" in data else data.lower()
+    return b"".join(map(known.__getitem__, data.replace(b"\n", b" ").split(b" ")))
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -53,7 +71,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
     final ``end_id``, cut into pieces of ``length``; the last may be shorter.
 
     ``ids`` holds little-endian unsigned 32-bit integers. The tokenizer must be
-    one that drops white space. A null or empty text is just ``end_id``; rows
+    one that drops white space and ignores case. A null or empty text is just ``end_id``; rows
     that repeat an id are each tokenised.
     """
 
