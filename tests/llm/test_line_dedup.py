@@ -10,8 +10,9 @@ SCHEMA = "doc_id long, text string, line string"
 
 def test_simhash_is_the_majority_of_bits(spark):
     r = random.Random(1)
-    df = spark.createDataFrame([([f"w{r.random()}" for _ in range(n)],) for n in (1, 2, 55, 127, 128, 300, 40_000)], "w array<string>")
-    for row in df.select(F.transform("w", lambda x: F.xxhash64(x)).alias("h"), simhash(F.col("w")).alias("s")).collect():
+    df = spark.createDataFrame([(n, [f"w{r.random()}" for _ in range(n)]) for n in (1, 2, 55, 127, 128, 300, 40_000)], "n int, w array<string>")
+    hashes = df.select("n", F.explode("w").alias("x")).select("n", F.xxhash64("x").alias("x"))
+    for row in hashes.groupBy("n").agg(F.collect_list("x").alias("h"), simhash(F.col("x")).alias("s")).collect():
         assert row.s % 2**64 == sum(1 << b for b in range(64) if 2 * sum(x >> b & 1 for x in row.h) > len(row.h))
 
 
@@ -38,7 +39,8 @@ def test_equals_comparing_all_lines(spark, prose):
         docs.append((i, "\n".join(lines), "-"))
     normal = {t: " ".join(re.sub(r"[^a-z]+", " ", t.lower()).split()) for _, text, _ in docs for t in text.split("\n")}
     distinct = sorted(set(normal.values()))
-    hashes = {x.t: x.s for x in spark.createDataFrame([(t,) for t in distinct], "t string").select("t", simhash(F.split("t", " ")).alias("s")).collect()}
+    hashes = {x.t: x.s for x in spark.createDataFrame([(t,) for t in distinct], "t string")
+              .select("t", F.explode(F.split("t", " ")).alias("w")).groupBy("t").agg(simhash(F.xxhash64("w")).alias("s")).collect()}
     group = {t: t for t in distinct}
     for i, a in enumerate(distinct):
         for b in distinct[:i]:

@@ -3,9 +3,9 @@ DataFrame operations only.
 
 Lines are normalised (letters only, lower case) and get a 64-bit SimHash of
 their words. Two hashes that differ in at most three bits agree in at least two
-of five blocks of bits, so lines are joined on every pair of blocks. Joined
-lines whose edit similarity is high enough are linked, and of each connected
-group the first occurrence stays.
+of five blocks of bits, so lines meet on every pair of blocks. Lines that meet
+and whose edit similarity is high enough are linked, and of each connected group
+the first occurrence stays.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from itertools import combinations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripvault.llm.common import keep, let, sieve
+from tripvault.llm.common import keep, sieve
 from tripvault.llm.components import connected_components
 
 LEAST_WORDS = 3  # shorter lines say too little to be called repeated
@@ -29,30 +29,19 @@ def _normal(text: Column) -> Column:
     return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\n]+", " ")
 
 
-def simhash(words: Column) -> Column:
-    """Bit b is set if more than half of the words' hashes have it set.
+def simhash(hashes: Column) -> Column:
+    """Aggregate over the 64-bit hashes of a line's words: bit b is set if more
+    than half of them have it set. Each sum counts two bits."""
+    n, bits = F.count(hashes), []
+    for i in range(32):
+        ones = F.sum(F.shiftrightunsigned(hashes, i).bitwiseAND(F.lit((1 << 32) + 1)))
+        for bit, count in ((i, ones.bitwiseAND(F.lit((1 << 32) - 1))), (i + 32, F.shiftrightunsigned(ones, 32))):
+            bits.append(F.when(count * 2 > n, F.lit(_signed(1 << bit)).cast("long")).otherwise(F.lit(0).cast("long")))
+    return reduce(lambda a, b: a.bitwiseOR(b), bits)
 
-    The 64 counters lie side by side in a few whole numbers: ``width`` numbers
-    with one counter every ``width`` bits, wide enough for the line's words.
-    """
-
-    def counted(hashes: Column, width: int) -> Column:
-        ones = sum(1 << i for i in range(0, 64, width))
-        start = F.struct(*[F.lit(0).cast("long").alias(f"c{i}") for i in range(width)])
-        add = lambda s, h: F.struct(*[(s[f"c{i}"] + F.shiftrightunsigned(h, i).bitwiseAND(F.lit(ones))).alias(f"c{i}") for i in range(width)])
-        half, last = F.floor(F.size(hashes) / 2), 64 - width
-        lower = ones - (1 << last)
-        bias = (F.lit((1 << (width - 1)) - 1).cast("long") - half) * F.lit(lower)
-
-        def set_bits(counters: Column) -> Column:
-            # adding the bias puts the answer in each counter's top bit; the last counter, next to the sign, is compared by itself
-            most = F.shiftrightunsigned(counters.bitwiseAND(F.lit((1 << last) - 1)) + bias, width - 1).bitwiseAND(F.lit(lower))
-            return most.bitwiseOR(F.when(F.shiftrightunsigned(counters, last) > half, F.lit(1 << last)).otherwise(F.lit(0).cast("long")))
 
-        bits = lambda s: [F.shiftleft(set_bits(s[f"c{i}"]), i) for i in range(width)]
-        return F.aggregate(hashes, start, add, lambda s: reduce(lambda a, b: a.bitwiseOR(b), bits(s)))
-
-    return let(F.transform(words, lambda w: F.xxhash64(w)), lambda h: F.when(F.size(h) < 1 << 7, counted(h, 8)).when(F.size(h) < 1 << 15, counted(h, 16)).otherwise(counted(h, 32)))
+def _signed(bits: int) -> int:
+    return bits - (1 << 64) if bits >> 63 else bits
 
 
 def _blocks(hash_: Column) -> Column:
@@ -61,19 +50,23 @@ def _blocks(hash_: Column) -> Column:
     for width in BLOCKS:
         masks.append(((1 << width) - 1) << at)
         at += width
-    signed = lambda m: m - (1 << 64) if m >> 63 else m
-    return F.array(*[F.xxhash64(F.lit(i), hash_.bitwiseAND(F.lit(signed(a | b)).cast("long"))) for i, (a, b) in enumerate(combinations(masks, 2))])
+    return F.array(*[F.xxhash64(F.lit(i), hash_.bitwiseAND(F.lit(_signed(a | b)).cast("long"))) for i, (a, b) in enumerate(combinations(masks, 2))])
 
 
-def similar_lines(lines: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """(node, component) of lines linked to others: simhashes at most
-    BITS_APART bits apart and edit similarity at least ``similarity``."""
-    distinct = keep(lines.groupBy("line").agg(F.min(F.struct("row", "pos")).alias("first"), F.min("sim").alias("sim")), "distinct-lines")
-    keyed = distinct.select("line", "sim", F.explode(_blocks(F.col("sim"))).alias("key"))
-    a, b = keyed.toDF("u", "sim_u", "key"), keyed.toDF("v", "sim_v", "key")
-    close = F.bit_count(F.col("sim_u").bitwiseXOR(F.col("sim_v"))) <= BITS_APART
-    pairs = keep(a.join(b, (a.key == b.key) & (F.col("u") < F.col("v")) & close).select("u", "v").distinct(), "line-pairs")
+def _alike(u: Column, v: Column, similarity: float) -> Column:
+    """Whether the edit distance of two lines is at most the share
+    ``1 - similarity`` of the longer one's length. Where swapping words in place
+    is cheap enough, the distance need not be worked out."""
+    most = F.floor(F.greatest(F.length(u), F.length(v)) * F.lit(1 - similarity)).cast("int")
+    swaps = F.zip_with(F.split(u, " "), F.split(v, " "), lambda a, b: F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1))
+    swapped = F.aggregate(swaps, F.lit(0), lambda s, x: s + F.coalesce(x, F.lit(1 << 20)))
+    return F.when(F.abs(F.length(u) - F.length(v)) > most, False).when(swapped <= most, True).otherwise(
+        F.call_function("levenshtein", u, v, most) >= 0)
+
 
+def _confirmed(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """The (u, v) of ``pairs`` whose lines, read from ``docs``, are alike."""
+    pairs = keep(pairs.distinct(), "line-pairs")
     ends = pairs.select(F.col("u").alias("line")).union(pairs.select("v")).distinct()
     needed = distinct.join(ends, "line").groupBy("first.row").agg(F.collect_list(F.struct("first.pos", "line")).alias("wanted"))
     texts = (
@@ -82,9 +75,34 @@ def similar_lines(lines: DataFrame, docs: DataFrame, similarity: float) -> DataF
         .select(F.explode(F.transform("wanted", lambda x: F.struct(x["line"].alias("line"), F.trim(F.get(F.col("all"), x["pos"])).alias("text")))).alias("x")).select("x.*"))
     texts = keep(texts, "line-texts")
     both = pairs.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
-    longest = F.greatest(F.length("text_u"), F.length("text_v"))
-    alike = F.levenshtein("text_u", "text_v") <= longest * F.lit(1 - similarity)
-    return connected_components(both.where(alike).select("u", "v"), "u", "v")
+    return keep(both.where(_alike(F.col("text_u"), F.col("text_v"), similarity)).select("u", "v"), "line-links")
+
+
+def similar_lines(lines: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
+    """(node, component) of lines linked to others: simhashes at most
+    BITS_APART bits apart and edit similarity at least ``similarity``.
+
+    Lines that agree in a pair of blocks are first compared with one of them,
+    the hub. What is left to compare are lines of different components, so a
+    group of many similar lines never meets pair by pair.
+    """
+    distinct = keep(lines.groupBy("line").agg(F.min(F.struct("row", "pos")).alias("first"), F.min("sim").alias("sim")), "distinct-lines")
+    keyed = distinct.select("line", "sim", F.explode(_blocks(F.col("sim"))).alias("key"))
+    close = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= BITS_APART
+    hubs = keyed.groupBy("key").agg(F.min(F.struct("line", "sim")).alias("hub"), F.max("line").alias("last")).where("hub.line < last")
+    hubs = keep(hubs.select("key", F.col("hub.line").alias("hub"), F.col("hub.sim").alias("hub_sim")), "hubs")
+    shared = keep(sieve(keyed, hubs, "key").join(hubs, "key"), "shared-blocks")
+    links = _confirmed(shared.where((F.col("line") != F.col("hub")) & close("sim", "hub_sim")).select(F.col("line").alias("u"), F.col("hub").alias("v")), distinct, docs, similarity)
+    groups = connected_components(links, "u", "v")
+
+    placed = shared.join(groups, F.col("line") == F.col("node"), "left").select("key", "line", "sim", "hub", F.coalesce("component", "line").alias("group"))
+    mixed = placed.groupBy("key").agg(F.min_by("group", "line").alias("main"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    placed = keep(placed.join(mixed.select("key", "main"), "key"), "mixed-blocks")
+    apart = placed.where("group <> main").select("key", F.col("line").alias("u"), F.col("sim").alias("sim_u"), F.col("group").alias("group_u"))
+    rest = placed.where("line <> hub").select("key", F.col("line").alias("v"), F.col("sim").alias("sim_v"), F.col("group").alias("group_v"))
+    pairs = apart.join(rest, "key").where((F.col("group_u") != F.col("group_v")) & close("sim_u", "sim_v"))
+    more = _confirmed(pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")), distinct, docs, similarity)
+    return connected_components(links.union(more), "u", "v")
 
 
 def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = 0.8) -> DataFrame:
@@ -97,11 +115,12 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     same lines.
     """
     source = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    words = F.split(F.trim(F.col("norm")), " ")
-    lines = keep(
+    words = (
         source.select("row", "id", F.posexplode(F.split(_normal(F.col("text")), "\n")).alias("pos", "norm"))
-        .where(F.size(words) >= LEAST_WORDS)
-        .select("row", "id", "pos", F.xxhash64(F.trim("norm")).alias("line"), simhash(words).alias("sim")), "lines")
+        .select("row", "id", "pos", F.xxhash64(F.trim("norm")).alias("line"), F.explode(F.split(F.trim("norm"), " ")).alias("word"))
+        .select("row", "id", "pos", "line", F.xxhash64("word").alias("hash")))
+    lines = keep(words.groupBy("row", "id", "pos", "line").agg(F.count("*").alias("words"), simhash(F.col("hash")).alias("sim"))
+                 .where(F.col("words") >= LEAST_WORDS).drop("words"), "lines")
     groups = similar_lines(lines, source, similarity)
     repeated = lines.groupBy("line").agg(F.count("*").alias("n"), F.min(F.struct("id", "row", "pos")).alias("first"))
     repeated = repeated.join(groups, F.col("line") == F.col("node"), "left").where("n > 1 or component is not null").withColumn("group", F.coalesce("component", "line"))
