@@ -117,7 +117,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     source = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     words = (
         source.select("row", "id", F.posexplode(F.split(_normal(F.col("text")), "\n")).alias("pos", "norm"))
-        .select("row", "id", "pos", F.xxhash64(F.trim("norm")).alias("line"), F.explode(F.split(F.trim("norm"), " ")).alias("word"))
+        .withColumn("norm", F.trim("norm")).withColumn("line", F.xxhash64("norm"))  # before the explode: once a line, not once a word
+        .select("row", "id", "pos", "line", F.explode(F.split("norm", " ")).alias("word"))
         .select("row", "id", "pos", "line", F.xxhash64("word").alias("hash")))
     lines = keep(words.groupBy("row", "id", "pos", "line").agg(F.count("*").alias("words"), simhash(F.col("hash")).alias("sim"))
                  .where(F.col("words") >= LEAST_WORDS).drop("words"), "lines")
