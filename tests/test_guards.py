@@ -65,3 +65,46 @@ def test_shuffle_partitions_follow_input_size(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_positions_of_a_large_listing(spark):
+    """All columns are kept, and every file has its place in path order."""
+    from pyspark.sql import functions as F
+
+    from tripvault.sources.landing import landing_inventory
+
+    n = 200_000
+    name = F.format_string("/lake/runs/r/landing/yellow/f%07d.parquet", F.col("id"))
+    listing = spark.range(n).select(name.alias("path"), F.current_timestamp().alias("modification_time"), (F.col("id") * 7 % 1000 + 1).alias("length"))
+    got = landing_inventory(listing.orderBy(F.rand(1)), "/lake/runs")
+    wrong = got.where(F.col("pos") != F.substring(F.element_at(F.split("path", "/"), -1), 2, 7).cast("int"))
+    assert got.count() == n and wrong.count() == 0
+
+
+def test_cut_off_download_fails_and_leaves_no_file(tmp_path, monkeypatch):
+    from tripvault.sources import copy
+
+    class CutOff:
+        """Made up for the test: announces ten bytes and ends after four."""
+
+        length = 10
+
+        def __init__(self, url):
+            self.left = [b"four"]
+
+        def read(self, n):
+            return self.left.pop() if self.left else b""
+
+        __enter__ = lambda self: self
+        __exit__ = lambda self, *exc: None
+
+    monkeypatch.setattr(copy, "_HttpSource", CutOff)
+    status, _, error = copy.copy_one("https://example.org/a.parquet", f"{tmp_path}/landing/a.parquet")
+    assert (status, error) == ("failed", "OSError: got 4 of 10 bytes")
+    assert list((tmp_path / "landing").iterdir()) == []
+
+
+def test_period_with_too_many_digits_is_a_format_error():
+    from tripvault.functions.periods import parse_bound
+
+    assert parse_bound("9" * 5000 + "/01") == (None, None, "format")

@@ -41,7 +41,7 @@ def main(argv=None) -> int:
     rep = sub.add_parser("report")
     rep.add_argument("name", choices=sorted(REPORTS))
     rep.add_argument("--tables", required=True)
-    rep.add_argument("--limit", type=int, default=50)
+    rep.add_argument("--out", help="folder to write the report to, as Parquet; printed if not given")
     rep.add_argument("--input-bytes", type=int, help="size of the input, to size shuffle partitions")
     run = sub.add_parser("run")
     run.add_argument("--tables", required=True)
@@ -65,7 +65,13 @@ def main(argv=None) -> int:
     spark = SparkSession.builder.appName(f"tripvault-{args.command}").getOrCreate()
     apply_recommended_conf(spark, args.input_bytes)
     if args.command == "report":
-        REPORTS[args.name](spark, args.tables).show(args.limit, truncate=False)
+        rows = REPORTS[args.name](spark, args.tables)
+        if args.out:
+            rows.write.parquet(args.out)
+        else:
+            print(*rows.columns, sep="\t")
+            for row in rows.toLocalIterator():
+                print(*row, sep="\t")
         return 0
     from tripvault.plans.run import RunFailed, monthly_run
     from tripvault.sources.tables import read_table

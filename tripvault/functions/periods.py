@@ -39,7 +39,10 @@ def parse_bound(value: str | None) -> tuple[int | None, int | None, str | None]:
     parts = value.strip().split("/")
     if len(parts) != 2 or not all(_PART.fullmatch(p) for p in parts):
         return None, None, "format"
-    year, month = (int(p) for p in parts)
+    try:
+        year, month = (int(p) for p in parts)
+    except ValueError:  # more digits than Python converts
+        return None, None, "format"
     if not _INT_MIN <= year <= _INT_MAX:
         return None, None, "format"
     if not 1 <= month <= 12:
