@@ -11,12 +11,12 @@ one sequence more than packing everything together.
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,46 +24,74 @@ from tripvault.llm.common import keep
 
 # Pieces packed together in one task.
 GROUP_PIECES = 20_000
+# Text tokenised at a time, which bounds the memory for its tokens.
+SLICE_BYTES = 8 << 20
 
 
 class _WordIds(dict):
-    """Token ids of each blank-separated run of text seen so far, as packed
-    unsigned 32-bit integers. When it is full, only what was met since it was
-    last full is remembered."""
+    """Token ids of each run of text between white space seen so far, as packed
+    unsigned 32-bit integers. When it is full it starts anew."""
 
-    LIMIT = 400_000
+    LIMIT = 800_000
+    PARTING = "\x01"  # has a token of its own, which parts the runs of one call
 
     def __init__(self, path: str):
         super().__init__()
         from tokenizers import Tokenizer
 
-        self.encode = Tokenizer.from_file(path).encode
-        self.before: dict[bytes, bytes] = {}
+        self.tokenizer = Tokenizer.from_file(path)
+        self.parting = self._encode(self.PARTING)
+        if len(self.parting) != 1:
+            raise ValueError("the tokenizer has no token for the character that parts runs")
 
-    def __missing__(self, run: bytes) -> bytes:
+    def _encode(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
+    def of(self, runs: list[str]) -> list[bytes]:
+        """Ids of each run; those not seen yet are tokenised in one call."""
         if len(self) >= self.LIMIT:
-            self.before = dict(self)
             self.clear()
-        value = self.before.get(run)
-        if value is None:
-            text = run.decode("utf-8", "surrogatepass")
-            if len(text) > 1 and text[-1] in ".," and text[-2].isalpha():
-                value = self[run[:-1]] + self[run[-1:]]  # a final mark is a token of its own
-            else:
-                value = array("I", self.encode(text, add_special_tokens=False).ids).tobytes()
-        self[run] = value
-        return value
-
-
-def _token_ids(text: str | None, known: _WordIds) -> bytes:
-    """Ids of a whole text. The tokenizer ignores case, drops white space and
-    never joins across it, so a text's ids are those of its blank-separated
-    runs. Case matters only in the names of special tokens."""
-    if not text:
-        return b""
-    data = text.encode("utf-8", "surrogatepass")
-    data = data if b"<|" in data else data.lower()
-    return b"".join(map(known.__getitem__, data.replace(b"\n", b" ").split(b" ")))
+        found = list(map(self.get, runs))
+        places = [i for i, x in enumerate(found) if x is None]
+        together = [i for i in places if self.PARTING not in runs[i]]
+        if together:
+            ids = self._encode(f" {self.PARTING} ".join([runs[i] for i in together]))
+            ends = np.append(np.flatnonzero(ids == self.parting[0]), len(ids)) * 4
+            packed, start = ids.tobytes(), 0
+            for i, end in zip(together, ends.tolist()):
+                self[runs[i]] = found[i] = packed[start:end]
+                start = end + 4
+        for i in places:
+            if found[i] is None:
+                self[runs[i]] = found[i] = self._encode(runs[i]).tobytes()
+        return found
+
+
+def _token_ids(texts: pa.Array, known: _WordIds) -> list[np.ndarray]:
+    """Ids of each whole text. The tokenizer drops white space and never joins
+    across it, so a text's ids are those of its runs between white space; each
+    distinct run is looked up once and its ids are copied to its places."""
+    # a mark after a letter is a token of its own: parted, there are fewer distinct runs
+    parted = pc.replace_substring_regex(texts.fill_null(""), r"([A-Za-z])([.,]\s)", r"\1 \2")
+    runs = pc.ascii_split_whitespace(parted)
+    words = runs.flatten().dictionary_encode()
+    ids = known.of(words.dictionary.to_pylist())
+    all_ids = np.frombuffer(b"".join(ids), "<u4")
+    lengths = np.fromiter((len(x) // 4 for x in ids), np.int64, len(ids))
+    first = np.cumsum(lengths) - lengths
+    place = words.indices.to_numpy()
+    ends = np.cumsum(lengths[place])
+    out = all_ids[np.repeat(first[place] - ends + lengths[place], lengths[place]) + np.arange(ends[-1] if len(ends) else 0)]
+    bounds = np.concatenate([[0], ends])[runs.offsets.to_numpy() - runs.offsets[0].as_py()]
+    return [out[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+
+
+def _slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """The texts in runs of about SLICE_BYTES, each with its first position."""
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    cuts = np.flatnonzero(np.diff(sizes // SLICE_BYTES)) + 1
+    for a, b in zip([0, *cuts], [*cuts, len(texts)]):
+        yield a, texts.slice(a, b - a)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 0, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -71,7 +99,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
     final ``end_id``, cut into pieces of ``length``; the last may be shorter.
 
     ``ids`` holds little-endian unsigned 32-bit integers. The tokenizer must be
-    one that drops white space and ignores case. A null or empty text is just ``end_id``; rows
+    one that drops white space. A null or empty text is just ``end_id``; rows
     that repeat an id are each tokenised.
     """
 
@@ -79,10 +107,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         known, end, width = _WordIds(tokenizer_path), np.array([end_id], "<u4").tobytes(), 4 * length
         for batch in batches:
-            rows = []
-            for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = _token_ids(text.as_py(), known) + end
-                rows += [(doc, i, i * length, ids[i * width : (i + 1) * width]) for i in range(-(-len(ids) // width))]
+            rows, owners = [], batch.column(0).to_pylist()
+            for first, texts in _slices(batch.column(1)):
+                for doc, found in zip(owners[first:], _token_ids(texts, known)):
+                    ids = found.tobytes() + end
+                    rows += [(doc, i, i * length, ids[i * width : (i + 1) * width]) for i in range(-(-len(ids) // width))]
             at = [list(x) for x in zip(*rows)] or [[], [], [], []]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(at[0], pa.int64()), pa.array(at[1], pa.int32()), pa.array(at[2], pa.int64()),
