@@ -3,9 +3,10 @@
 Documents longer than a sequence are cut into full pieces and a rest. Pieces
 are packed best-fit decreasing: longest first, each into the open sequence
 with the least room that still holds it, found in logarithmic time by a
-segment tree over the room left. Pieces are dealt at random into groups that
-are packed independently, so memory is bounded and a group costs at most about
-one sequence more than packing everything together.
+segment tree over the room left. Pieces are dealt into groups that are packed
+independently, so memory is bounded. Neighbouring groups get like numbers of
+pieces of each length, so a group costs few sequences more than packing
+everything together.
 """
 
 from __future__ import annotations
@@ -17,13 +18,15 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripvault.llm.common import keep
 
 # Pieces packed together in one task.
 GROUP_PIECES = 20_000
+# So many groups are dealt to in turn, from their pieces sorted by length.
+DEALT_TOGETHER = 4
 # Text tokenised at a time, which bounds the memory for its tokens.
 SLICE_BYTES = 8 << 20
 
@@ -179,6 +182,9 @@ def pack(pieces: DataFrame, length: int = 2048, length_col: str = "length") -> D
         raise ValueError("pieces must not have columns sequence_id, offset or packing_group")
     pieces = keep(pieces, "pieces")
     groups = max(1, round(pieces.count() / GROUP_PIECES))
+    together = min(groups, DEALT_TOGETHER)
+    tables = -(-groups // together)
+    groups = tables * together
     schema = f"{', '.join(f'`{f.name}` {f.dataType.simpleString()}' for f in pieces.schema)}, sequence_id long, offset long"
 
     def run(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
@@ -188,8 +194,10 @@ def pack(pieces: DataFrame, length: int = 2048, length_col: str = "length") -> D
         sequence, offset = best_fit_decreasing(lengths, length)
         return rows.drop(columns="packing_group").assign(sequence_id=np.array(sequence, "int64") * groups + key[0], offset=np.array(offset, "int64"))
 
-    group = F.pmod(F.xxhash64(*[c for c in pieces.columns]), F.lit(groups))
-    return pieces.withColumn("packing_group", group).groupBy("packing_group").applyInPandas(run, schema)
+    row = F.xxhash64(*pieces.columns)
+    table = F.pmod(row, F.lit(tables))
+    turn = F.row_number().over(Window.partitionBy(table).orderBy(F.desc(length_col), row)) % together
+    return pieces.withColumn("packing_group", table * together + turn).groupBy("packing_group").applyInPandas(run, schema)
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 0) -> DataFrame:
