@@ -31,12 +31,17 @@ def _normal(text: Column) -> Column:
 
 def simhash(hashes: Column) -> Column:
     """Aggregate over the 64-bit hashes of a line's words: bit b is set if more
-    than half of them have it set. Each sum counts two bits."""
-    n, bits = F.count(hashes), []
+    than half of them have it set.
+
+    Each sum counts two bits, one in either half of a long. Adding 2**30 less
+    the majority sets bit 30 of just those halves that reach it.
+    """
+    pair = F.lit((1 << 32) + 1)
+    lift = (F.lit((1 << 30) - 1) - F.shiftright(F.count(hashes), 1)) * pair
+    bits = []
     for i in range(32):
-        ones = F.sum(F.shiftrightunsigned(hashes, i).bitwiseAND(F.lit((1 << 32) + 1)))
-        for bit, count in ((i, ones.bitwiseAND(F.lit((1 << 32) - 1))), (i + 32, F.shiftrightunsigned(ones, 32))):
-            bits.append(F.when(count * 2 > n, F.lit(_signed(1 << bit)).cast("long")).otherwise(F.lit(0).cast("long")))
+        ones = F.sum(F.shiftrightunsigned(hashes, i).bitwiseAND(pair))
+        bits.append(F.shiftleft(F.shiftrightunsigned(ones + lift, 30).bitwiseAND(pair), i))
     return reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
@@ -71,8 +76,9 @@ def _confirmed(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, similarit
     needed = distinct.join(ends, "line").groupBy("first.row").agg(F.collect_list(F.struct("first.pos", "line")).alias("wanted"))
     texts = (
         sieve(docs, needed, "row").dropDuplicates(["row"]).join(needed, "row")
-        .select("wanted", F.split(_normal(F.col("text")), "\n").alias("all"))
-        .select(F.explode(F.transform("wanted", lambda x: F.struct(x["line"].alias("line"), F.trim(F.get(F.col("all"), x["pos"])).alias("text")))).alias("x")).select("x.*"))
+        .select("wanted", F.split("text", "\n").alias("all"))
+        .select(F.explode(F.transform("wanted", lambda x: F.struct(x["line"].alias("line"), F.get(F.col("all"), x["pos"]).alias("text")))).alias("x"))
+        .select("x.line", F.trim(_normal(F.col("x.text"))).alias("text")))
     texts = keep(texts, "line-texts")
     both = pairs.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
     return keep(both.where(_alike(F.col("text_u"), F.col("text_v"), similarity)).select("u", "v"), "line-links")
