@@ -28,14 +28,15 @@ GROUP_PIECES = 20_000
 # So many groups are dealt to in turn, from their pieces sorted by length.
 DEALT_TOGETHER = 4
 # Text tokenised at a time, which bounds the memory for its tokens.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 class _WordIds(dict):
     """Token ids of each run of text between white space seen so far, as packed
     unsigned 32-bit integers. When it is full it starts anew."""
 
-    LIMIT = 800_000
+    LIMIT = 400_000
+    AT_ONCE = 20_000  # runs tokenised in one call, which bounds what the tokenizer holds
     PARTING = "\x01"  # has a token of its own, which parts the runs of one call
 
     def __init__(self, path: str):
@@ -51,17 +52,18 @@ class _WordIds(dict):
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
     def of(self, runs: list[str]) -> list[bytes]:
-        """Ids of each run; those not seen yet are tokenised in one call."""
+        """Ids of each run; those not seen yet are tokenised many in a call."""
         if len(self) >= self.LIMIT:
             self.clear()
         found = list(map(self.get, runs))
         places = [i for i, x in enumerate(found) if x is None]
         together = [i for i in places if self.PARTING not in runs[i]]
-        if together:
-            ids = self._encode(f" {self.PARTING} ".join([runs[i] for i in together]))
+        for first in range(0, len(together), self.AT_ONCE):
+            part = together[first : first + self.AT_ONCE]
+            ids = self._encode(f" {self.PARTING} ".join([runs[i] for i in part]))
             ends = np.append(np.flatnonzero(ids == self.parting[0]), len(ids)) * 4
             packed, start = ids.tobytes(), 0
-            for i, end in zip(together, ends.tolist()):
+            for i, end in zip(part, ends.tolist()):
                 self[runs[i]] = found[i] = packed[start:end]
                 start = end + 4
         for i in places:
@@ -110,16 +112,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         known, end, width = _WordIds(tokenizer_path), np.array([end_id], "<u4").tobytes(), 4 * length
         for batch in batches:
-            rows, owners = [], batch.column(0).to_pylist()
+            owners = batch.column(0).to_pylist()
             for first, texts in _slices(batch.column(1)):
+                rows = []
                 for doc, found in zip(owners[first:], _token_ids(texts, known)):
                     ids = found.tobytes() + end
                     rows += [(doc, i, i * length, ids[i * width : (i + 1) * width]) for i in range(-(-len(ids) // width))]
-            at = [list(x) for x in zip(*rows)] or [[], [], [], []]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(at[0], pa.int64()), pa.array(at[1], pa.int32()), pa.array(at[2], pa.int64()),
-                 pa.array([len(x) // 4 for x in at[3]], pa.int64()), pa.array(at[3], pa.binary())],
-                names=["id", "piece", "start", "length", "ids"])
+                at = [list(x) for x in zip(*rows)] or [[], [], [], []]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(at[0], pa.int64()), pa.array(at[1], pa.int32()), pa.array(at[2], pa.int64()),
+                     pa.array([len(x) // 4 for x in at[3]], pa.int64()), pa.array(at[3], pa.binary())],
+                    names=["id", "piece", "start", "length", "ids"])
 
     pieces = docs.select(F.col(id_col).cast("long"), F.col(text_col)).mapInArrow(run, "id long, piece int, start long, length long, ids binary")
     return pieces.withColumnRenamed("id", id_col)
