@@ -3,51 +3,33 @@ import re
 
 from pyspark.sql import functions as F
 
-from tripvault.llm.line_dedup import simhash, without_repeated_lines
+from tripvault.llm.line_dedup import without_repeated_lines
 
 SCHEMA = "doc_id long, text string, line string"
 
 
-def test_simhash_is_the_majority_of_bits(spark):
-    r = random.Random(1)
-    df = spark.createDataFrame([(n, [f"w{r.random()}" for _ in range(n)]) for n in (1, 2, 55, 127, 128, 300, 40_000)], "n int, w array<string>")
-    hashes = df.select("n", F.explode("w").alias("x")).select("n", F.xxhash64("x").alias("x"))
-    for row in hashes.groupBy("n").agg(F.collect_list("x").alias("h"), simhash(F.col("x")).alias("s")).collect():
-        assert row.s % 2**64 == sum(1 << b for b in range(64) if 2 * sum(x >> b & 1 for x in row.h) > len(row.h))
-
-
-def _distance(a, b):
-    row = list(range(len(b) + 1))
-    for i, x in enumerate(a, 1):
-        last, row[0] = row[0], i
-        for j, y in enumerate(b, 1):
-            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
-    return row[-1]
-
-
 def test_equals_comparing_all_lines(spark, prose):
-    """Lines with a few letters changed, against every pair compared."""
+    """Lines with a few words or letters changed, against the edit distance of
+    every pair."""
     r, docs = random.Random(2), []
-    bases = [re.sub(r"\d+", lambda m: "abcdefghij"[int(m[0]) % 10] * 2, prose(i, 60)) for i in range(8)]
+    bases = [re.sub(r"\d", lambda m: "abcdefghij"[int(m[0])], prose(i, n)) for i, n in enumerate((5, 8, 8, 11, 12, 14, 20, 30, 60))]
     for i in range(60):
         lines = []
         for _ in range(3):
             words = r.choice(bases).split()
-            for _ in range(r.randrange(3)):
-                words[r.randrange(60)] += "x"
-            lines.append(" ".join(words).title() + f" {r.randrange(9)}.")
+            for _ in range(r.randrange(1 + len(words) // 7)):
+                words[r.randrange(len(words))] = r.choice(["other", "words", "here"])
+            words[r.randrange(len(words))] += r.choice(["", "x"])
+            lines.append(" ".join(words).title() + ".")
         docs.append((i, "\n".join(lines), "-"))
-    normal = {t: " ".join(re.sub(r"[^a-z]+", " ", t.lower()).split()) for _, text, _ in docs for t in text.split("\n")}
-    distinct = sorted(set(normal.values()))
-    hashes = {x.t: x.s for x in spark.createDataFrame([(t,) for t in distinct], "t string")
-              .select("t", F.explode(F.split("t", " ")).alias("w")).groupBy("t").agg(simhash(F.xxhash64("w")).alias("s")).collect()}
-    group = {t: t for t in distinct}
-    for i, a in enumerate(distinct):
-        for b in distinct[:i]:
-            if bin((hashes[a] ^ hashes[b]) % 2**64).count("1") <= 3 and _distance(a, b) <= 0.2 * max(len(a), len(b)):
-                old, new = group[a], group[b]
-                group = {k: new if g == old else g for k, g in group.items()}
-    assert len(set(group.values())) < len(distinct)  # some lines are linked, not only equal
+    normal = {t: t.lower().rstrip(".") for _, text, _ in docs for t in text.split("\n")}
+    distinct = spark.createDataFrame([(t,) for t in sorted(set(normal.values()))], "a string")
+    pairs = distinct.join(distinct.toDF("b"), F.expr("a < b and 5 * levenshtein(a, b) <= greatest(length(a), length(b))")).collect()
+    group = {t: t for t in normal.values()}
+    for a, b in pairs:
+        old, new = group[a], group[b]
+        group = {k: new if g == old else g for k, g in group.items()}
+    assert len(pairs) > 100
     seen, want = set(), {}
     for i, text, _ in docs:
         kept = []

@@ -1,113 +1,135 @@
 """Remove lines that repeat, exactly or nearly, across all documents, in
 DataFrame operations only.
 
-Lines are normalised (letters only, lower case) and get a 64-bit SimHash of
-their words. Two hashes that differ in at most three bits agree in at least two
-of five blocks of bits, so lines meet on every pair of blocks. Lines that meet
-and whose edit similarity is high enough are linked, and of each connected group
-the first occurrence stays.
+Lines are normalised (letters only, lower case). Lines that are equal
+then are one; others are linked if their edit similarity is high enough. To find
+those, each line gets a MinHash sketch of its runs of neighbouring words, and
+lines that agree in a place of their sketches meet. Of each connected group the
+first occurrence stays.
+
+A line of which each fifth word is changed shares about a third of its runs with
+the old one, and such a pair is missed with a probability of 0.001. Pairs are
+found less surely if small edits are spread over most of their words.
 """
 
 from __future__ import annotations
 
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripvault.llm.common import keep, sieve
+from tripvault.llm.common import keep, let, sieve
 from tripvault.llm.components import connected_components
 
-LEAST_WORDS = 3  # shorter lines say too little to be called repeated
-BITS_APART = 3
-BLOCKS = [13, 13, 13, 13, 12]
+LEAST_WORDS = 3  # shorter lines say too little to be called nearly equal
+SKETCH = 28
+LEAST_AGREEING = 3  # places of two sketches; unrelated lines with a phrase in common agree in one or two
+# Lines of at most SHORT characters are sketched by runs of two words, those of at
+# least LONG by runs of three. Lines between are by both, so that lines of like
+# length always have runs of one kind.
+LONG, SHORT = 60, 75
 
+_LANES, _LANE_BITS = 7, 8  # of a long that holds a few bits of so many places
+_LOW = sum(0x7F << (_LANE_BITS * i) for i in range(_LANES))
+_HIGH = sum(0x80 << (_LANE_BITS * i) for i in range(_LANES))
+# Thai to Tibetan, Burmese, Khmer, kana and Han put no blanks between words: each
+# character counts as a word.
+_UNPARTED = "([\\u0E00-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u9FFF\\uF900-\\uFAFF\\x{20000}-\\x{3FFFF}])"
 
-def _normal(text: Column) -> Column:
-    """Letters only, in lower case, words parted by one blank; line ends stay."""
-    return F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), "[^\\p{L}\\n]+", " ")
 
+def _normal(line: Column) -> Column:
+    """Letters only, in lower case, words parted by one blank."""
+    return F.trim(F.regexp_replace(F.lower(line), "[^\\p{L}\\p{M}]+", " "))
 
-def simhash(hashes: Column) -> Column:
-    """Aggregate over the 64-bit hashes of a line's words: bit b is set if more
-    than half of them have it set.
 
-    Each sum counts two bits, one in either half of a long. Adding 2**30 less
-    the majority sets bit 30 of just those halves that reach it.
-    """
-    pair = F.lit((1 << 32) + 1)
-    lift = (F.lit((1 << 30) - 1) - F.shiftright(F.count(hashes), 1)) * pair
-    bits = []
-    for i in range(32):
-        ones = F.sum(F.shiftrightunsigned(hashes, i).bitwiseAND(pair))
-        bits.append(F.shiftleft(F.shiftrightunsigned(ones + lift, 30).bitwiseAND(pair), i))
-    return reduce(lambda a, b: a.bitwiseOR(b), bits)
+def _runs(line: Column) -> Column:
+    """Hashes of the runs of neighbouring words, the first following the last;
+    none for lines of fewer than LEAST_WORDS words."""
+    words = F.split(F.when(line.rlike(_UNPARTED), F.trim(F.regexp_replace(F.regexp_replace(line, _UNPARTED, " $1 "), " +", " "))).otherwise(line), " ")
+
+    def of(hashes: Column) -> Column:
+        after = lambda i, n: F.get(hashes, F.pmod(i + n, F.size(hashes)))
+        twos = F.transform(hashes, lambda x, i: F.xxhash64(x, after(i, 1)))
+        threes = F.transform(hashes, lambda x, i: F.xxhash64(x, after(i, 1), after(i, 2)))
+        return F.when(F.size(hashes) < LEAST_WORDS, F.array().cast("array<bigint>")).when(F.length(line) < LONG, twos).when(
+            F.length(line) > SHORT, threes).otherwise(F.concat(twos, threes))
+
+    return let(F.transform(words, lambda w: F.xxhash64(w)), of)
+
+
+def _sketches(lines: DataFrame) -> DataFrame:
+    """(line, length, marks, keys) of each distinct line: one key for each place
+    of its sketch, and a few bits of all places packed into ``marks``."""
+    runs = lines.select("line", F.length("norm").alias("length"), F.explode(_runs(F.col("norm"))).alias("run"))
+    least = runs.groupBy("line", "length").agg(*[F.min(F.xxhash64("run", F.lit(i))).alias(f"m{i}") for i in range(SKETCH)])
+    lane = lambda i: F.shiftleft(F.xxhash64(f"m{i}").bitwiseAND(F.lit((1 << _LANE_BITS) - 1)), _LANE_BITS * (i % _LANES))
+    packed = [reduce(lambda a, b: a.bitwiseOR(b), [lane(i) for i in range(first, first + _LANES)]) for first in range(0, SKETCH, _LANES)]
+    return least.select("line", "length", F.struct(*[x.alias(f"p{i}") for i, x in enumerate(packed)]).alias("marks"),
+                        F.array(*[F.xxhash64(F.lit(i), f"m{i}") for i in range(SKETCH)]).alias("keys"))
 
 
-def _signed(bits: int) -> int:
-    return bits - (1 << 64) if bits >> 63 else bits
+def _close(a: str, b: str, similarity: float) -> Column:
+    """Whether two lines may be alike, by their lengths and sketches."""
+    agreeing = F.lit(0)
+    for i in range(SKETCH // _LANES):
+        apart = F.col(f"{a}.marks.p{i}").bitwiseXOR(F.col(f"{b}.marks.p{i}"))
+        some = (apart.bitwiseAND(F.lit(_LOW)) + F.lit(_LOW)).bitwiseOR(apart).bitwiseAND(F.lit(_HIGH))  # a bit for each lane that differs
+        agreeing = agreeing + _LANES - F.bit_count(some)
+    u, v = F.col(f"{a}.length"), F.col(f"{b}.length")
+    return (F.abs(u - v) <= _most(F.greatest(u, v), similarity)) & (agreeing >= LEAST_AGREEING)
 
 
-def _blocks(hash_: Column) -> Column:
-    """One key for every pair of blocks."""
-    masks, at = [], 0
-    for width in BLOCKS:
-        masks.append(((1 << width) - 1) << at)
-        at += width
-    return F.array(*[F.xxhash64(F.lit(i), hash_.bitwiseAND(F.lit(_signed(a | b)).cast("long"))) for i, (a, b) in enumerate(combinations(masks, 2))])
+def _most(length: Column, similarity: float) -> Column:
+    """The most edits that leave lines of this length alike."""
+    return F.floor(length * F.lit(1 - similarity) + F.lit(1e-6)).cast("int")
 
 
 def _alike(u: Column, v: Column, similarity: float) -> Column:
     """Whether the edit distance of two lines is at most the share
     ``1 - similarity`` of the longer one's length. Where swapping words in place
     is cheap enough, the distance need not be worked out."""
-    most = F.floor(F.greatest(F.length(u), F.length(v)) * F.lit(1 - similarity)).cast("int")
+    most = _most(F.greatest(F.length(u), F.length(v)), similarity)
     swaps = F.zip_with(F.split(u, " "), F.split(v, " "), lambda a, b: F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1))
     swapped = F.aggregate(swaps, F.lit(0), lambda s, x: s + F.coalesce(x, F.lit(1 << 20)))
     return F.when(F.abs(F.length(u) - F.length(v)) > most, False).when(swapped <= most, True).otherwise(
         F.call_function("levenshtein", u, v, most) >= 0)
 
 
-def _confirmed(pairs: DataFrame, distinct: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """The (u, v) of ``pairs`` whose lines, read from ``docs``, are alike."""
+def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFrame:
+    """The (u, v) of ``pairs`` whose lines are alike."""
     pairs = keep(pairs.distinct(), "line-pairs")
     ends = pairs.select(F.col("u").alias("line")).union(pairs.select("v")).distinct()
-    needed = distinct.join(ends, "line").groupBy("first.row").agg(F.collect_list(F.struct("first.pos", "line")).alias("wanted"))
-    texts = (
-        sieve(docs, needed, "row").dropDuplicates(["row"]).join(needed, "row")
-        .select("wanted", F.split("text", "\n").alias("all"))
-        .select(F.explode(F.transform("wanted", lambda x: F.struct(x["line"].alias("line"), F.get(F.col("all"), x["pos"]).alias("text")))).alias("x"))
-        .select("x.line", F.trim(_normal(F.col("x.text"))).alias("text")))
-    texts = keep(texts, "line-texts")
+    texts = keep(sieve(lines.select("line", "norm"), ends, "line").join(ends, "line", "left_semi").dropDuplicates(["line"]), "line-texts")
     both = pairs.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
     return keep(both.where(_alike(F.col("text_u"), F.col("text_v"), similarity)).select("u", "v"), "line-links")
 
 
-def similar_lines(lines: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """(node, component) of lines linked to others: simhashes at most
-    BITS_APART bits apart and edit similarity at least ``similarity``.
+def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
+    """(node, component) of lines linked to others by an edit similarity of at
+    least ``similarity``.
 
-    Lines that agree in a pair of blocks are first compared with one of them,
-    the hub. What is left to compare are lines of different components, so a
-    group of many similar lines never meets pair by pair.
+    Lines that share a key are first compared with one of them, the hub. What is
+    left to compare are lines of different components, so a group of many similar
+    lines never meets pair by pair.
     """
-    distinct = keep(lines.groupBy("line").agg(F.min(F.struct("row", "pos")).alias("first"), F.min("sim").alias("sim")), "distinct-lines")
-    keyed = distinct.select("line", "sim", F.explode(_blocks(F.col("sim"))).alias("key"))
-    close = lambda a, b: F.bit_count(F.col(a).bitwiseXOR(F.col(b))) <= BITS_APART
-    hubs = keyed.groupBy("key").agg(F.min(F.struct("line", "sim")).alias("hub"), F.max("line").alias("last")).where("hub.line < last")
-    hubs = keep(hubs.select("key", F.col("hub.line").alias("hub"), F.col("hub.sim").alias("hub_sim")), "hubs")
-    shared = keep(sieve(keyed, hubs, "key").join(hubs, "key"), "shared-blocks")
-    links = _confirmed(shared.where((F.col("line") != F.col("hub")) & close("sim", "hub_sim")).select(F.col("line").alias("u"), F.col("hub").alias("v")), distinct, docs, similarity)
+    sketches = keep(_sketches(lines), "line-sketches")
+    keyed = sketches.select(F.explode("keys").alias("key"), F.struct("line", "length", "marks").alias("x"))
+    hubs = keyed.groupBy("key").agg(F.min("x.line").alias("hub"), F.max("x.line").alias("last")).where("hub < last").select("key", "hub")
+    hubs = keep(hubs, "hubs")
+    shared = keep(sieve(keyed, hubs, "key").join(hubs, "key"), "shared-keys")
+    own = shared.where("x.line = hub").select("key", F.col("x").alias("y"))
+    met = shared.where("x.line <> hub").join(own, "key").where(_close("x", "y", similarity))
+    links = _confirmed(met.select(F.col("x.line").alias("u"), F.col("y.line").alias("v")), lines, similarity)
     groups = connected_components(links, "u", "v")
 
-    placed = shared.join(groups, F.col("line") == F.col("node"), "left").select("key", "line", "sim", "hub", F.coalesce("component", "line").alias("group"))
-    mixed = placed.groupBy("key").agg(F.min_by("group", "line").alias("main"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
-    placed = keep(placed.join(mixed.select("key", "main"), "key"), "mixed-blocks")
-    apart = placed.where("group <> main").select("key", F.col("line").alias("u"), F.col("sim").alias("sim_u"), F.col("group").alias("group_u"))
-    rest = placed.where("line <> hub").select("key", F.col("line").alias("v"), F.col("sim").alias("sim_v"), F.col("group").alias("group_v"))
-    pairs = apart.join(rest, "key").where((F.col("group_u") != F.col("group_v")) & close("sim_u", "sim_v"))
-    more = _confirmed(pairs.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")), distinct, docs, similarity)
+    placed = shared.join(groups, F.col("x.line") == F.col("node"), "left").select("key", "x", "hub", F.coalesce("component", "x.line").alias("group"))
+    mixed = placed.groupBy("key").agg(F.min_by("group", "x.line").alias("main"), F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    placed = keep(placed.join(mixed.select("key", "main"), "key"), "mixed-keys")
+    apart = placed.where("group <> main").select("key", "x", F.col("group").alias("group_x"))
+    rest = placed.where("x.line <> hub").select("key", F.col("x").alias("y"), F.col("group").alias("group_y"))
+    pairs = apart.join(rest, "key").where((F.col("group_x") != F.col("group_y")) & _close("x", "y", similarity))
+    more = _confirmed(pairs.select(F.greatest("x.line", "y.line").alias("u"), F.least("x.line", "y.line").alias("v")), lines, similarity)
     return connected_components(links.union(more), "u", "v")
 
 
@@ -121,14 +143,10 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     same lines.
     """
     source = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    words = (
-        source.select("row", "id", F.posexplode(F.split(_normal(F.col("text")), "\n")).alias("pos", "norm"))
-        .withColumn("norm", F.trim("norm")).withColumn("line", F.xxhash64("norm"))  # before the explode: once a line, not once a word
-        .select("row", "id", "pos", "line", F.explode(F.split("norm", " ")).alias("word"))
-        .select("row", "id", "pos", "line", F.xxhash64("word").alias("hash")))
-    lines = keep(words.groupBy("row", "id", "pos", "line").agg(F.count("*").alias("words"), simhash(F.col("hash")).alias("sim"))
-                 .where(F.col("words") >= LEAST_WORDS).drop("words"), "lines")
-    groups = similar_lines(lines, source, similarity)
+    lines = source.select("row", "id", F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
+    lines = lines.select("row", "id", "pos", _normal(F.col("raw")).alias("norm")).where(F.size(F.split("norm", " ")) >= LEAST_WORDS).withColumn("line", F.xxhash64("norm"))
+    lines = keep(lines, "lines")
+    groups = similar_lines(lines, similarity)
     repeated = lines.groupBy("line").agg(F.count("*").alias("n"), F.min(F.struct("id", "row", "pos")).alias("first"))
     repeated = repeated.join(groups, F.col("line") == F.col("node"), "left").where("n > 1 or component is not null").withColumn("group", F.coalesce("component", "line"))
     firsts = repeated.groupBy("group").agg(F.min("first").alias("stays"))
