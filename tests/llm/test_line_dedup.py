@@ -42,6 +42,13 @@ def test_equals_comparing_all_lines(spark, prose):
     assert {r.doc_id: r.text for r in out.collect()} == want
 
 
+def test_short_lines_and_lines_without_blanks(spark):
+    """Equal ones go, however short; long ones without blanks also if nearly equal."""
+    han = "我们在这个城市里住了很多年每天早上都去公园散步"
+    rows = [(1, f"yes\n---\n\n{han}", ""), (2, f"Yes!\n---\n\n{han[:-1]}跑\nyet", ""), (3, f"{han}\n***", "")]
+    assert [r.text for r in without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()] == [rows[0][1], "\nyet", "***"]
+
+
 def test_odd_rows(spark, prose):
     line = "A line of five words"
     rows = [(1, f"{line}\nyes\n\n{line}!", "a"), (2, f"yes\n{line.upper()} 77\nother words are here", "b"), (3, None, "c"), (4, "", "d"), (5, line, "e"), (5, line, "e"),
@@ -49,5 +56,5 @@ def test_odd_rows(spark, prose):
     out = without_repeated_lines(spark.createDataFrame(rows, SCHEMA))
     assert out.columns == ["doc_id", "text", "line"]
     assert sorted((str(r.doc_id), str(r.text)) for r in out.collect()) == sorted(
-        [("1", "yes\n"), ("2", "yes\nother words are here"), ("3", "None"), ("4", ""), ("5", ""), ("5", ""), ("6", rows[6][1]), ("None", rows[7][1])])
+        [("1", "yes\n"), ("2", "other words are here"), ("3", "None"), ("4", ""), ("5", ""), ("5", ""), ("6", rows[6][1]), ("None", rows[7][1])])
     assert without_repeated_lines(out.limit(0)).collect() == []

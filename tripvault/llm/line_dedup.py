@@ -39,8 +39,10 @@ _UNPARTED = "([\\u0E00-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u9FFF\\uF9
 
 
 def _normal(line: Column) -> Column:
-    """Letters only, in lower case, words parted by one blank."""
-    return F.trim(F.regexp_replace(F.lower(line), "[^\\p{L}\\p{M}]+", " "))
+    """Letters only, in lower case, words parted by one blank. A line
+    without any is its other characters, and one of white space is empty."""
+    words = F.trim(F.regexp_replace(F.lower(line), "[^\\p{L}\\p{M}]+", " "))
+    return F.when(words != "", words).otherwise(F.regexp_replace(line, "[\\s\\p{Z}]+", ""))
 
 
 def _runs(line: Column) -> Column:
@@ -138,13 +140,13 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     place in the text. No document goes: one whose lines all occur earlier is
     left with an empty text.
 
-    Lines of fewer than LEAST_WORDS words always stay. Null texts stay null.
-    Rows equal in id and text count as one document given twice and keep the
-    same lines.
+    Blank lines always stay, and lines of fewer than LEAST_WORDS words go only
+    if they are equal to an earlier one. Null texts stay null. Rows equal in id
+    and text count as one document given twice and keep the same lines.
     """
     source = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = source.select("row", "id", F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
-    lines = lines.select("row", "id", "pos", _normal(F.col("raw")).alias("norm")).where(F.size(F.split("norm", " ")) >= LEAST_WORDS).withColumn("line", F.xxhash64("norm"))
+    lines = lines.select("row", "id", "pos", _normal(F.col("raw")).alias("norm")).where("norm <> ''").withColumn("line", F.xxhash64("norm"))
     lines = keep(lines, "lines")
     groups = similar_lines(lines, similarity)
     repeated = lines.groupBy("line").agg(F.count("*").alias("n"), F.min(F.struct("id", "row", "pos")).alias("first"))
