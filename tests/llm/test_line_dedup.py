@@ -49,6 +49,11 @@ def test_short_lines_and_lines_without_blanks(spark):
     assert [r.text for r in without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()] == [rows[0][1], "\nyet", "***"]
 
 
+def test_figures_tell_lines_apart(spark):
+    rows = [(1, "Total revenue in euro 1,204,331 1,310,220", ""), (2, "Total revenue in euro 87,415 92,006", ""), (3, "Total revenue in euro: 87,415 92,006", "")]
+    assert [r.text for r in without_repeated_lines(spark.createDataFrame(rows, SCHEMA)).orderBy("doc_id").collect()] == [rows[0][1], rows[1][1], ""]
+
+
 def test_odd_rows(spark, prose):
     line = "A line of five words"
     rows = [(1, f"{line}\nyes\n\n{line}!", "a"), (2, f"yes\n{line.upper()} 77\nother words are here", "b"), (3, None, "c"), (4, "", "d"), (5, line, "e"), (5, line, "e"),

@@ -1,7 +1,7 @@
 """Remove lines that repeat, exactly or nearly, across all documents, in
 DataFrame operations only.
 
-Lines are normalised (letters only, lower case). Lines that are equal
+Lines are normalised (letters and digits only, lower case). Lines that are equal
 then are one; others are linked if their edit similarity is high enough. To find
 those, each line gets a MinHash sketch of its runs of neighbouring words, and
 lines that agree in a place of their sketches meet. Of each connected group the
@@ -39,9 +39,9 @@ _UNPARTED = "([\\u0E00-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u9FFF\\uF9
 
 
 def _normal(line: Column) -> Column:
-    """Letters only, in lower case, words parted by one blank. A line
+    """Letters and digits only, in lower case, words parted by one blank. A line
     without any is its other characters, and one of white space is empty."""
-    words = F.trim(F.regexp_replace(F.lower(line), "[^\\p{L}\\p{M}]+", " "))
+    words = F.trim(F.regexp_replace(F.lower(line), "[^\\p{L}\\p{M}\\p{N}]+", " "))
     return F.when(words != "", words).otherwise(F.regexp_replace(line, "[\\s\\p{Z}]+", ""))
 
 
