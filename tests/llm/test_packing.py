@@ -1,6 +1,5 @@
 import os
 import random
-import zlib
 
 import numpy as np
 import pytest
@@ -34,9 +33,9 @@ def test_documents_round_trip(odd_documents):
     want = []
     for doc in odd_documents.collect():
         ids = encode(doc.text or "", add_special_tokens=False).ids + [0]
-        want += [(doc.doc_id, i, i * 2048, len(ids[i * 2048 : (i + 1) * 2048]), zlib.crc32(np.array(ids[i * 2048 : (i + 1) * 2048], "<u4").tobytes()))
+        want += [(doc.doc_id, i, i * 2048, len(ids[i * 2048 : (i + 1) * 2048]), np.array(ids[i * 2048 : (i + 1) * 2048], "<u4").tobytes())
                  for i in range(-(-len(ids) // 2048))]
-    assert sorted((r["doc_id"], r["piece"], r["start"], r["length"], r["ids_crc32"]) for r in rows) == sorted(want)
+    assert sorted((r["doc_id"], r["piece"], r["start"], r["length"], bytes(r["ids"])) for r in rows) == sorted(want)
 
 
 def test_best_fit_takes_the_tightest_sequence():

@@ -34,9 +34,11 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place of each document's tokens in training sequences of 2048 tokens."""
+    """Place of each document's tokens in training sequences of 2048 tokens, with
+    a checksum of the ids in place of them."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return packing.packed_documents(read_table(spark, data_dir, "documents"), path)
+    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"), path)
+    return packing.pack(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"))
 
 
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -204,8 +204,9 @@ def pack(pieces: DataFrame, length: int = 2048, length_col: str = "length") -> D
 
 
 def packed_documents(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 0) -> DataFrame:
-    """Where each piece of each document lies: (doc_id, piece, start, length,
-    ids_crc32, sequence_id, offset). The checksum of a piece's ids lets a
-    writer of the sequences prove that it tokenised alike."""
-    pieces = token_pieces(docs, tokenizer_path, length, end_id)
-    return pack(pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32"), length)
+    """The token ids of each piece of each document and where they lie:
+    (doc_id, piece, start, length, ids, sequence_id, offset), with ``ids`` as in
+    :func:`token_pieces`. A sequence is its pieces' ids in order of ``offset``."""
+    pieces = keep(token_pieces(docs, tokenizer_path, length, end_id).withColumn("at", F.monotonically_increasing_id()), "token-pieces")
+    places = pack(pieces.select("at", "length"), length).drop("length")
+    return pieces.join(places, "at").drop("at")
