@@ -1,6 +1,6 @@
 import hashlib
 
-from tripvault.llm.fingerprints import edit_resistance, fingerprints, lexicon
+from tripvault.llm.fingerprints import edit_resistance, fingerprints, lexicon, likeness
 
 
 def test_edited_texts(odd_documents):
@@ -27,6 +27,25 @@ def test_band_of_the_lexicon(spark):
     assert len(lexicon(docs)) == 1
 
 
+def test_many_near_copies(spark, prose):
+    """A text that a third of the documents copy, each with a word changed."""
+    words = prose(0, 60).split()
+    copies = [(i, " ".join(words[:i] + ["changed"] + words[i + 1 :])) for i in range(50)]
+    docs = spark.createDataFrame(copies + [(i, prose(i, 60)) for i in range(50, 150)], "doc_id long, text string")
+    marks = [r.fingerprint for r in fingerprints(docs, lexicon(docs)).orderBy("doc_id").collect()]
+    assert not any(m.startswith("text:") for m in marks)
+    assert min(likeness(marks[0], m) for m in marks[1:50]) > 0.3 > max(likeness(marks[0], m) for m in marks[50:])
+
+
+def test_texts_without_terms_of_the_band(spark, prose):
+    docs = spark.createDataFrame([(i, " ".join(f"{w}own{i}" for w in prose(i, 200).split())) for i in range(5)], "doc_id long, text string")
+    words = lexicon(docs)
+    assert len(words) == 0
+    changed = docs.union(docs.selectExpr("doc_id + 5", "concat(text, ' more')"))
+    marks = [r.fingerprint for r in fingerprints(changed, words).orderBy("doc_id").collect()]
+    assert all(likeness(a, b) > 0.5 for a, b in zip(marks[:5], marks[5:]))
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([(3, "abcd"), (None, "wxyz"), (5, None), (3, "abcd"), (4, "")], "doc_id long, text string")
     rows = edit_resistance(docs).collect()

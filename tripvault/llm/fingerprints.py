@@ -1,6 +1,8 @@
 """Document fingerprints by I-Match with randomised lexicons.
 
-Only terms that occur in neither too few nor too many documents count. Several
+Only terms that occur in neither too few nor too many documents count; near
+copies of one text are one document here, so that a text that is copied often
+keeps its terms. A text without such terms is known by its own rarest. Several
 random subsets of that lexicon are fixed; a document's distinct terms within a
 subset are sorted and hashed. Equal texts agree in every subset, edited texts
 in those subsets that the edit did not touch, other texts in none.
@@ -12,6 +14,7 @@ import hashlib
 import re
 from collections import Counter
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +23,8 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripvault.llm.near_dedup import without_near_duplicates
+
 # Share of documents that must and may hold a term. A lexicon has at most
 # (distinct terms of a mean document) / RAREST terms, at any number of documents.
 RAREST, COMMONEST = 0.001, 0.1
@@ -31,6 +36,34 @@ _SPREAD = np.random.default_rng(7).integers(0, 2**63, len(KEEP_ONE_IN), dtype=np
 _TERM = re.compile(r"\w+")
 
 
+@dataclass(frozen=True)
+class Lexicon:
+    """Sorted hashes of the terms in the band and of those above it, the latter
+    with their numbers of documents."""
+
+    band: np.ndarray
+    common: np.ndarray
+    common_counts: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.band)
+
+
+def _rarest(terms: np.ndarray, words: Lexicon) -> np.ndarray:
+    """The rarer half of a text's terms, sorted by hash."""
+    counts = np.zeros(len(terms), np.int64)
+    known = _within(terms, words.common)
+    counts[known] = words.common_counts[np.searchsorted(words.common, terms[known])]
+    return np.sort(terms[np.argsort(counts, kind="stable")[: -(-len(terms) // 2)]])
+
+
+def _within(terms: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Which of ``terms`` are among the sorted ``words``."""
+    if not len(words):
+        return np.zeros(len(terms), bool)
+    return words[np.minimum(np.searchsorted(words, terms), len(words) - 1)] == terms
+
+
 class _TermHashes(dict):
     def __missing__(self, term: str) -> int:
         if len(self) > 500_000:
@@ -58,25 +91,29 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     yield rows()
 
 
-def lexicon(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Sorted hashes of the terms in the chosen band, counted over all
-    documents."""
-    texts = docs.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    total = docs.count()
+def lexicon(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> Lexicon:
+    """The terms in the chosen band and above it, counted over all documents,
+    once for each group of near duplicates."""
+    kept = without_near_duplicates(docs.select(id_col, text_col), id_col, text_col)
+    texts = kept.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    total = kept.count()
     counts = texts.mapInArrow(_document_counts, "term long, n int").groupBy("term").agg(F.sum("n").alias("n"))
-    band = counts.where((F.col("n") >= max(2, RAREST * total)) & (F.col("n") <= max(2, COMMONEST * total))).select("term").toArrow()
-    return np.sort(band.column("term").to_numpy().astype(np.int64).view(np.uint64))
-
-
-def fingerprint(text: str, words: np.ndarray, known: _TermHashes) -> str:
-    """One hash per subset, blank for a subset without terms of the text. A
-    text without any is known by its characters instead."""
+    found = counts.where(F.col("n") >= max(2, RAREST * total)).select("term", "n").toArrow()
+    terms = found.column("term").to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(terms)
+    terms, n = terms[order], found.column("n").to_numpy().astype(np.int64)[order]
+    common = n > max(2, COMMONEST * total)
+    return Lexicon(terms[~common], terms[common], n[common])
+
+
+def fingerprint(text: str, words: Lexicon, known: _TermHashes) -> str:
+    """One hash per subset, blank for a subset without terms of the text. A text
+    without terms of the band is known by the rarer half of its own; one
+    without terms in any subset is known by its characters."""
     own = _terms(text, known)
     terms = np.sort(np.fromiter(own, np.uint64, len(own)))
-    if len(words) and len(terms):
-        terms = terms[words[np.minimum(np.searchsorted(words, terms), len(words) - 1)] == terms]
-    else:
-        terms = terms[:0]
+    known_by = _within(terms, words.band)
+    terms = terms[known_by] if known_by.any() else _rarest(terms, words)
     parts = []
     for one_in, spread in zip(KEEP_ONE_IN, _SPREAD):
         chosen = terms[(terms * spread) >> np.uint64(40) & np.uint64(one_in - 1) == 0]
@@ -97,7 +134,7 @@ def likeness(a: str, b: str) -> float:
     return sum(x == y for x, y in pairs) / len(pairs)
 
 
-def fingerprints(docs: DataFrame, words: np.ndarray, text_col: str = "text") -> DataFrame:
+def fingerprints(docs: DataFrame, words: Lexicon, text_col: str = "text") -> DataFrame:
     """``docs`` with a column ``fingerprint``; null texts count as empty."""
     shared = docs.sparkSession.sparkContext.broadcast(words)  # bounded by the band
 
@@ -174,7 +211,7 @@ def edit_resistance(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     given to its neighbour too, so no task sees more than its own ranges.
     """
     absent = -(2**63)
-    words = docs.sparkSession.sparkContext.broadcast(lexicon(docs, text_col))  # bounded by the band
+    words = docs.sparkSession.sparkContext.broadcast(lexicon(docs, text_col, id_col))  # bounded by the band
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(absent)).alias("at"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     ranges = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     least, inner = rows.agg(F.min("at"), F.percentile_approx("at", [i / ranges for i in range(1, ranges)], 20 * ranges)).first()
