@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +49,18 @@ def sieve(df: DataFrame, wanted: DataFrame, *cols: str) -> DataFrame:
     bucket = F.pmod(F.xxhash64(*cols), F.lit(1 << 20)).cast("int")
     used = wanted.select(bucket.alias("_bucket")).distinct()
     return df.withColumn("_bucket", bucket).join(F.broadcast(used), "_bucket", "left_semi").drop("_bucket")
+
+
+def slices(texts: pa.Array, size: int, rows: int) -> Iterator[tuple[int, pa.Array]]:
+    """The texts in runs of about ``size`` bytes and at most ``rows`` texts, each
+    with its first position. Bounds what a task works on at a time; only a text
+    that is longer by itself makes a longer run."""
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False)
+    first, held = 0, 0
+    for i, n in enumerate(lengths.tolist()):
+        if i > first and (held + n > size or i - first >= rows):
+            yield first, texts.slice(first, i - first)
+            first, held = i, 0
+        held += n
+    if len(texts):
+        yield first, texts.slice(first)

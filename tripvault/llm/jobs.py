@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripvault.llm import fingerprints, language_id, line_dedup, near_dedup, packing, quality_rules, secret_scan, sharding, subword_lattice
+from tripvault.llm import fingerprints, language_id, line_dedup, near_dedup, packing, quality_classifier, quality_rules, ranked_search, secret_scan, sharding, subword_lattice, token_alignment
 from tripvault.session import shared_folder
 from tripvault.sources.tables import read_table
 
@@ -69,3 +70,22 @@ def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of each document."""
     pieces = subword_lattice.piece_table(spark, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
     return subword_lattice.encode(read_table(spark, data_dir, "documents"), pieces)
+
+
+def best_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match the words of each benchmark item."""
+    return ranked_search.ranked(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece vocabulary cut each document, and how
+    well their tokens match."""
+    folder = os.environ["TOKENIZER_DIR"]
+    byte_level = partial(token_alignment.ByteLevelTokenizer, os.path.join(folder, "byte_bpe_50k.json"))
+    pieces = partial(token_alignment.PieceTokenizer, os.path.join(folder, "piece_bpe_32k.model"))
+    return token_alignment.alignment_report(read_table(spark, data_dir, "documents"), byte_level, pieces)
+
+
+def classified_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score of each document's quality, learned from labelled documents."""
+    return quality_classifier.held_out_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
