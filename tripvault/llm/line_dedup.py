@@ -3,36 +3,27 @@ DataFrame operations only.
 
 Lines are normalised (letters and digits only, lower case). Lines that are equal
 then are one; others are linked if their edit similarity is high enough. To find
-those, each line gets a MinHash sketch of its runs of neighbouring words, and
-lines that agree in a place of their sketches meet. Of each connected group the
-first occurrence stays.
+those, each distinct line is sketched by the few least hashes of its runs of two
+neighbouring words, and lines that have two of them in common meet. Of each
+connected group the first occurrence stays.
 
-A line of which each fifth word is changed shares about a third of its runs with
-the old one, and such a pair is missed with a probability of 0.001. Pairs are
+Lines of few words are also sketched by their runs of three characters. Pairs are
 found less surely if small edits are spread over most of their words.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripvault.llm.common import keep, let, sieve
 from tripvault.llm.components import connected_components
 
-LEAST_WORDS = 3  # shorter lines say too little to be called nearly equal
-SKETCH = 28
-LEAST_AGREEING = 3  # places of two sketches; unrelated lines with a phrase in common agree in one or two
-# Lines of at most SHORT characters are sketched by runs of two words, those of at
-# least LONG by runs of three. Lines between are by both, so that lines of like
-# length always have runs of one kind.
-LONG, SHORT = 60, 75
-
-_LANES, _LANE_BITS = 7, 8  # of a long that holds a few bits of so many places
-_LOW = sum(0x7F << (_LANE_BITS * i) for i in range(_LANES))
-_HIGH = sum(0x80 << (_LANE_BITS * i) for i in range(_LANES))
+SKETCH = 6
+# Lines of at most FEW_WORDS words are sketched by their characters, those of at
+# least SOME_WORDS by their words, so that lines of like length have runs of one kind.
+SOME_WORDS, FEW_WORDS = 3, 4
+
 # Thai to Tibetan, Burmese, Khmer, kana and Han put no blanks between words: each
 # character counts as a word.
 _UNPARTED = "([\\u0E00-\\u109F\\u1780-\\u17FF\\u3040-\\u30FF\\u3400-\\u9FFF\\uF900-\\uFAFF\\x{20000}-\\x{3FFFF}])"
@@ -45,41 +36,24 @@ def _normal(line: Column) -> Column:
     return F.when(words != "", words).otherwise(F.regexp_replace(line, "[\\s\\p{Z}]+", ""))
 
 
-def _runs(line: Column) -> Column:
-    """Hashes of the runs of neighbouring words, the first following the last;
-    none for lines of fewer than LEAST_WORDS words."""
+def _sketch(line: Column) -> Column:
+    """The line's least hashes of runs."""
     words = F.split(F.when(line.rlike(_UNPARTED), F.trim(F.regexp_replace(F.regexp_replace(line, _UNPARTED, " $1 "), " +", " "))).otherwise(line), " ")
-
-    def of(hashes: Column) -> Column:
-        after = lambda i, n: F.get(hashes, F.pmod(i + n, F.size(hashes)))
-        twos = F.transform(hashes, lambda x, i: F.xxhash64(x, after(i, 1)))
-        threes = F.transform(hashes, lambda x, i: F.xxhash64(x, after(i, 1), after(i, 2)))
-        return F.when(F.size(hashes) < LEAST_WORDS, F.array().cast("array<bigint>")).when(F.length(line) < LONG, twos).when(
-            F.length(line) > SHORT, threes).otherwise(F.concat(twos, threes))
-
-    return let(F.transform(words, lambda w: F.xxhash64(w)), of)
+    least = lambda runs: F.slice(F.sort_array(F.array_distinct(runs)), 1, SKETCH)
+    of_words = lambda w: least(F.transform(w, lambda x, i: F.xxhash64(x, F.get(w, F.when(i + 1 < F.size(w), i + 1).otherwise(0)))))
+    of_letters = least(F.transform(F.sequence(F.lit(1), F.greatest(F.length(line) - 2, F.lit(1))), lambda i: F.xxhash64(F.substring(line, i, F.lit(3)))))
+    return let(words, lambda w: F.when(F.size(w) > FEW_WORDS, of_words(w)).when(F.size(w) < SOME_WORDS, of_letters).otherwise(F.concat(of_letters, of_words(w))))
 
 
-def _sketches(lines: DataFrame) -> DataFrame:
-    """(line, length, marks, keys) of each distinct line: one key for each place
-    of its sketch, and a few bits of all places packed into ``marks``."""
-    runs = lines.select("line", F.length("norm").alias("length"), F.explode(_runs(F.col("norm"))).alias("run"))
-    least = runs.groupBy("line", "length").agg(*[F.min(F.xxhash64("run", F.lit(i))).alias(f"m{i}") for i in range(SKETCH)])
-    lane = lambda i: F.shiftleft(F.xxhash64(f"m{i}").bitwiseAND(F.lit((1 << _LANE_BITS) - 1)), _LANE_BITS * (i % _LANES))
-    packed = [reduce(lambda a, b: a.bitwiseOR(b), [lane(i) for i in range(first, first + _LANES)]) for first in range(0, SKETCH, _LANES)]
-    return least.select("line", "length", F.struct(*[x.alias(f"p{i}") for i, x in enumerate(packed)]).alias("marks"),
-                        F.array(*[F.xxhash64(F.lit(i), f"m{i}") for i in range(SKETCH)]).alias("keys"))
+def _keys(sketch: str) -> Column:
+    """A key for every two hashes of a sketch."""
+    return F.flatten(F.transform(sketch, lambda x, i: F.transform(F.slice(sketch, i + 2, F.size(sketch)), lambda y: F.xxhash64(x, y))))
 
 
 def _close(a: str, b: str, similarity: float) -> Column:
-    """Whether two lines may be alike, by their lengths and sketches."""
-    agreeing = F.lit(0)
-    for i in range(SKETCH // _LANES):
-        apart = F.col(f"{a}.marks.p{i}").bitwiseXOR(F.col(f"{b}.marks.p{i}"))
-        some = (apart.bitwiseAND(F.lit(_LOW)) + F.lit(_LOW)).bitwiseOR(apart).bitwiseAND(F.lit(_HIGH))  # a bit for each lane that differs
-        agreeing = agreeing + _LANES - F.bit_count(some)
+    """Whether two lines may be alike, by their lengths."""
     u, v = F.col(f"{a}.length"), F.col(f"{b}.length")
-    return (F.abs(u - v) <= _most(F.greatest(u, v), similarity)) & (agreeing >= LEAST_AGREEING)
+    return F.abs(u - v) <= _most(F.greatest(u, v), similarity)
 
 
 def _most(length: Column, similarity: float) -> Column:
@@ -89,12 +63,17 @@ def _most(length: Column, similarity: float) -> Column:
 
 def _alike(u: Column, v: Column, similarity: float) -> Column:
     """Whether the edit distance of two lines is at most the share
-    ``1 - similarity`` of the longer one's length. Where swapping words in place
-    is cheap enough, the distance need not be worked out."""
+    ``1 - similarity`` of the longer one's length. It is worked out only for
+    lines of a few words and for those with half of their distinct words in
+    common, and not where swapping words in place is cheap enough."""
     most = _most(F.greatest(F.length(u), F.length(v)), similarity)
+    words = lambda line: F.array_distinct(F.split(line, " "))
+    related = let(F.struct(words(u).alias("u"), words(v).alias("v")), lambda w: (F.least(F.size(w["u"]), F.size(w["v"])) <= 2 * FEW_WORDS) | (
+        2 * F.size(F.array_intersect(w["u"], w["v"])) >= F.greatest(F.size(w["u"]), F.size(w["v"]))))
     swaps = F.zip_with(F.split(u, " "), F.split(v, " "), lambda a, b: F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1))
     swapped = F.aggregate(swaps, F.lit(0), lambda s, x: s + F.coalesce(x, F.lit(1 << 20)))
-    return F.when(F.abs(F.length(u) - F.length(v)) > most, False).when(swapped <= most, True).otherwise(
+    return F.when((F.abs(F.length(u) - F.length(v)) > most) | ~related, False).when(swapped <= most, True).when(
+        F.call_function("levenshtein", u, v, F.floor(most / 8).cast("int")) >= 0, True).otherwise(  # quick for lines with few edits
         F.call_function("levenshtein", u, v, most) >= 0)
 
 
@@ -109,14 +88,14 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFra
 
 def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
     """(node, component) of lines linked to others by an edit similarity of at
-    least ``similarity``.
+    least ``similarity``. ``lines`` has columns line, norm and sketch.
 
     Lines that share a key are first compared with one of them, the hub. What is
     left to compare are lines of different components, so a group of many similar
     lines never meets pair by pair.
     """
-    sketches = keep(_sketches(lines), "line-sketches")
-    keyed = sketches.select(F.explode("keys").alias("key"), F.struct("line", "length", "marks").alias("x"))
+    distinct = keep(lines.groupBy("line").agg(F.first(F.length("norm")).alias("length"), F.first("sketch").alias("sketch")), "line-sketches")
+    keyed = distinct.select(F.explode(_keys("sketch")).alias("key"), F.struct("line", "length").alias("x"))
     hubs = keyed.groupBy("key").agg(F.min("x.line").alias("hub"), F.max("x.line").alias("last")).where("hub < last").select("key", "hub")
     hubs = keep(hubs, "hubs")
     shared = keep(sieve(keyed, hubs, "key").join(hubs, "key"), "shared-keys")
@@ -146,7 +125,8 @@ def without_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: st
     """
     source = docs.select(F.xxhash64(id_col, text_col).alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     lines = source.select("row", "id", F.posexplode(F.split("text", "\n")).alias("pos", "raw"))
-    lines = lines.select("row", "id", "pos", _normal(F.col("raw")).alias("norm")).where("norm <> ''").withColumn("line", F.xxhash64("norm"))
+    lines = lines.select("row", "id", "pos", _normal(F.col("raw")).alias("norm")).where("norm <> ''")
+    lines = lines.withColumn("line", F.xxhash64("norm")).withColumn("sketch", _sketch(F.col("norm")))
     lines = keep(lines, "lines")
     groups = similar_lines(lines, similarity)
     repeated = lines.groupBy("line").agg(F.count("*").alias("n"), F.min(F.struct("id", "row", "pos")).alias("first"))
