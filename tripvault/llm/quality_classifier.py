@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 from tripvault.llm.common import keep
 
 FEATURES = 1 << 18  # n-grams are hashed to so many places
-# The model is fitted to about so many labelled documents and bytes of text at most;
-# log-count ratios take in all labelled documents.
+# The model is fitted to about so many labelled documents and bytes of text at most,
+# drawn by a hash of their ids.
 FITTED_TEXTS, FITTED_BYTES = 20_000, 64 << 20
 PENALTY, PASSES = 1.0, 12
 
@@ -136,13 +136,24 @@ def _fitted(ratios):
     return run
 
 
+def drawn(labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality") -> DataFrame:
+    """(id, label) of about FITTED_TEXTS labelled ids, all of them if they are
+    fewer. An id with contradicting labels is left out."""
+    marks = labels.groupBy(id_col).agg(F.min(label_col).alias(label_col), F.max(label_col).alias("most")).where(F.col(label_col) == F.col("most")).drop("most")
+    part = min(1.0, FITTED_TEXTS / max(1, marks.count()))
+    return marks.where(F.pmod(F.xxhash64(id_col), F.lit(1 << 30)) < F.lit(int(part * (1 << 30))))
+
+
 def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality") -> Model:
-    """The model for documents with a label of 1 (good) or 0. Rows without a
-    label don't count. Without any labelled row, all texts score 0.5."""
+    """The model for a bounded number of documents with a label of 1 (good) or 0.
+    Rows without a label don't count. Without any labelled row, all texts score 0.5."""
     spark = labelled.sparkSession
-    texts = keep(labelled.where(F.col(label_col).isNotNull()).select(
-        F.col(text_col).alias("text"), (F.col(label_col) == 1).alias("good"), F.xxhash64(text_col, F.lit("draw")).alias("draw")), "labelled-texts")
-    n, size, good = texts.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.coalesce(F.sum(F.col("good").cast("int")), F.lit(0))).first()
+    texts = labelled.where(F.col(label_col).isNotNull()).select(
+        F.col(text_col).alias("text"), (F.col(label_col) == 1).alias("good"), F.xxhash64(text_col, F.lit("draw")).alias("draw"))
+    texts = keep(texts, "labelled-texts")
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
+    texts = texts.where(F.pmod("draw", F.lit(1 << 30)) < F.lit(int(min(1.0, FITTED_BYTES / size) * (1 << 30))))
+    n, good = texts.agg(F.count("*"), F.coalesce(F.sum(F.col("good").cast("int")), F.lit(0))).first()
     if not n:
         return Model(np.zeros(FEATURES), np.zeros(FEATURES), 0.0)
     counts = texts.select("text", "good").mapInArrow(_class_counts, "place long, good long, bad long").groupBy("place").agg(F.sum("good").alias("good"), F.sum("bad").alias("bad")).toArrow()
@@ -151,11 +162,9 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "quality")
     share[0, place] += counts.column("good").to_numpy()
     share[1, place] += counts.column("bad").to_numpy()
     ratios = np.log(share[0] / (good + 2)) - np.log(share[1] / (n - good + 2))
-    drawn = min(1.0, FITTED_TEXTS / n, FITTED_BYTES / max(size, 1))
-    sample = texts.where(F.pmod("draw", F.lit(1 << 30)) < F.lit(int(drawn * (1 << 30)))).mapInArrow(_ngrams_of, "places array<int>, good boolean, draw long")
-    # bounded by FITTED_TEXTS and FITTED_BYTES
-    weights, constant = sample.repartition(1).sortWithinPartitions("draw", "good").select("places", "good").mapInArrow(
-        _fitted(spark.sparkContext.broadcast(ratios)), "weights binary, constant double").first()
+    # one task, bounded by FITTED_TEXTS and FITTED_BYTES
+    weights, constant = texts.mapInArrow(_ngrams_of, "places array<int>, good boolean, draw long").repartition(1).sortWithinPartitions("draw", "good").select(
+        "places", "good").mapInArrow(_fitted(spark.sparkContext.broadcast(ratios)), "weights binary, constant double").first()
     return Model(np.frombuffer(weights), ratios, constant)
 
 
@@ -181,7 +190,7 @@ def held_out_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     are each scored.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    marks = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("quality").alias("most")).where("quality = most").drop("most")
-    model = fit(docs.select("doc_id", "text").where(~held_out).join(marks.where(~held_out), "doc_id"))
+    taught = drawn(labels.where(~held_out))  # bounded by FITTED_TEXTS
+    model = fit(docs.select("doc_id", "text").where(~held_out).join(F.broadcast(taught), "doc_id"))
     out = scored(docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "text"), model)
     return out.select("doc_id", "held_out", "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
