@@ -77,8 +77,9 @@ def valid_bronze(bronze: DataFrame) -> DataFrame:
     return bronze.where(valid_trip_col(pickup_col(bronze), dropoff_col(bronze)))
 
 
-def transform_silver(bronze: DataFrame, run_id: str) -> DataFrame:
-    """Project, cast and filter bronze into the 11 silver columns.
+def transform_silver(bronze: DataFrame, run_id: str, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Project, cast and filter bronze into the 11 silver columns, followed by
+    the bronze columns named in ``carry``, unchanged.
 
     Date parts come from the stored wall-clock value (timestamp without time
     zone), so they never depend on the session time zone. The result is a
@@ -101,6 +102,7 @@ def transform_silver(bronze: DataFrame, run_id: str) -> DataFrame:
         F.hour(pickup).alias("PickupHour"),
         F.lit(run_id).cast("string").alias("RunId"),
         F.current_timestamp().alias("ProcessedAt"),
+        *carry,
     )
 
 

@@ -403,3 +403,43 @@ def payment_type_mix(spark, data_dir):
 
 def trip_plausibility(spark, data_dir):
     return analysis.trip_plausibility(bronze_rows(spark, data_dir))
+
+
+# ---- checks of runs ---------------------------------------------------------
+
+def run_comparison(spark, data_dir):
+    """What a run of the files of 2023/02-2023/07 changes in one of 2023/01-2023/06."""
+    from tripvault.plans.pipeline import rows_of_period
+    from tripvault.plans.run_checks import run_comparison as compare
+
+    feeds = read_feed_tables(spark, data_dir)
+    runs = []
+    for run_id, period in (("published", ("2023/01", "2023/06")), ("new", ("2023/02", "2023/07"))):
+        part = {f: rows_of_period(df, *period) for f, df in feeds.items()}
+        runs.append(transform_silver(bronze_from_tables(part, run_id, DEFAULT_ROOT), run_id))
+    return compare(*runs)
+
+
+def backlog_forecast(spark, data_dir):
+    """Files and rows of every valid request, if all run in order."""
+    from tripvault.plans.run_checks import backlog_forecast as forecast, source_files
+
+    return forecast(_requests(spark, data_dir), source_files(read_feed_tables(spark, data_dir)))
+
+
+ZONE_COLUMNS = ("PULocationID", "DOLocationID")
+
+
+def silver_zone_columns(spark, data_dir):
+    """Write and publish silver rows that also carry the pickup and drop-off zones."""
+    from tripvault import storage
+    from tripvault.functions.contract import SILVER_TABLE_PARTITIONS
+    from tripvault.functions.paths import layer_folder
+    from tripvault.plans.pipeline import table_folder
+
+    root, table = lake_root(spark), "taxi_silver_zones"
+    silver = transform_silver(bronze_rows(spark, data_dir), DEFAULT_RUN_ID, ZONE_COLUMNS)
+    path = layer_folder(root, DEFAULT_RUN_ID, "silver_zones")
+    storage.write_silver_folder(silver, path)
+    storage.publish_table(spark, path, table, table_folder(root, table), SILVER_TABLE_PARTITIONS, schema=silver.schema)
+    return spark.table(table).select(*silver.columns)

@@ -1,17 +1,19 @@
 """Writing and reading the run-scoped layer folders and catalog tables.
 
 Each layer is computed once: it is written to the run's folder (replacing
-it), the row count is observed during that same write, and the catalog table
-is published from the written files, so folder and table hold the same rows
-and the same load timestamps.
+it), and the catalog table is published from the written files, so folder and
+table hold the same rows and the same load timestamps.
 """
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripvault.functions.contract import (
     SILVER_FOLDER_PARTITIONS,
@@ -28,29 +30,26 @@ class LayerWrite:
 
 
 def write_folder(df: DataFrame, path: str, partition_by=(), max_records_per_file: int = 5_000_000) -> int:
-    """Overwrite ``path`` with ``df`` and return the number of rows written
-    (observed during the write, no second pass).
+    """Overwrite ``path`` with ``df`` and return the number of rows written, as
+    the footers of the files say (a task that ran twice doesn't count twice).
 
     With partition columns, rows are rebalanced on them first: each partition
     folder gets few files, and adaptive execution splits a hot partition
     across several tasks instead of one oversized file.
     """
-    obs = Observation()
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
-    if partition_by:
-        observed = observed.hint("rebalance", *partition_by)
-    writer = observed.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
+    rows = df.hint("rebalance", *partition_by) if partition_by else df
+    writer = rows.write.mode("overwrite").option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:
         writer.parquet(path)
     except Exception as exc:
         raise RuntimeError(f"writing {path} failed: {exc}") from exc
-    return int(obs.get["rows"])
+    return df.sparkSession.read.schema(df.schema).parquet(path).count()
 
 
 def publish_table(spark: SparkSession, source_path: str, table: str, table_path: str,
-                  partition_by=(), fmt: str = "parquet", schema: str | None = None) -> None:
+                  partition_by=(), fmt: str = "parquet", schema: str | StructType | None = None) -> None:
     """Replace catalog table ``table`` with the rows of the written folder
     ``source_path``. The table's files live at ``table_path`` (shared
     storage), never in the folder being read."""
@@ -135,20 +134,43 @@ def partition_dirs(spark: SparkSession, path: str, partition_by=SILVER_FOLDER_PA
     )
 
 
+def _partition_spec(values: dict) -> str:
+    quoted = lambda v: str(v) if isinstance(v, int) else "'" + str(v).replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "PARTITION (" + ", ".join(f"`{k}`={quoted(v)}" for k, v in values.items()) + ")"
+
+
+def switch_partitions(spark: SparkSession, new_rows: DataFrame, table: str, table_path: str, partition_by, emptied=()) -> int:
+    """Replace the partitions that ``new_rows`` hold, and drop those listed in
+    ``emptied`` (dicts of partition values); returns the number written. Other
+    partitions are left untouched, and the table is created on first use.
+
+    New files go to a folder of their own. Only when all are written does the
+    catalog point each partition at its new folder, so a reader sees either the
+    old or the new rows of a partition, and one that has begun keeps its files.
+    """
+    if not spark.catalog.tableExists(table):
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in new_rows.schema)
+        location = table_path.replace("'", "\\'")
+        spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY ({', '.join(partition_by)}) LOCATION '{location}'")
+    types = {f.name: f.dataType for f in spark.table(table).schema}
+    present = {c.lower() for c in new_rows.columns}
+    fitted = new_rows.select(*[(F.col(c) if c.lower() in present else F.lit(None)).cast(t).alias(c) for c, t in types.items()])
+    version = f"{table_path}/_versions/{uuid.uuid4().hex}"
+    fitted.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(version)
+    ddl = ", ".join(f"`{c}` {t.simpleString()}" for c, t in types.items())
+    written = spark.read.schema(ddl).parquet(version).groupBy(*partition_by).agg(F.first("_metadata.file_path").alias("file")).collect()
+    for row in written:
+        spec = _partition_spec({c: row[c] for c in partition_by})
+        folder = unquote(row["file"].rsplit("/", 1)[0]).replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {spec} LOCATION '{folder}'")
+        spark.sql(f"ALTER TABLE {table} {spec} SET LOCATION '{folder}'")
+    for values in emptied:
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {_partition_spec(values)}")
+    return len(written)
+
+
 def merge_partitions(spark: SparkSession, new_rows: DataFrame, table: str, table_path: str,
                      partition_by=SILVER_FOLDER_PARTITIONS) -> None:
     """Upsert ``new_rows`` into a long-lived table: partitions present in
-    ``new_rows`` are replaced entirely, all others are left untouched
-    (dynamic partition overwrite). The table is created on first use."""
-    if not spark.catalog.tableExists(table):
-        (new_rows.hint("rebalance", *partition_by).write.mode("overwrite").format("parquet")
-         .option("path", table_path).partitionBy(*partition_by).saveAsTable(table))
-        return
-    cols = spark.table(table).columns
-    key = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "dynamic")
-    try:
-        new_rows.select(*cols).hint("rebalance", *partition_by).write.insertInto(table, overwrite=True)
-    finally:
-        spark.conf.set(key, previous)
+    ``new_rows`` are replaced entirely, all others are left untouched."""
+    switch_partitions(spark, new_rows, table, table_path, partition_by)
