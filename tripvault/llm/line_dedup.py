@@ -61,18 +61,23 @@ def _most(length: Column, similarity: float) -> Column:
     return F.floor(length * F.lit(1 - similarity) + F.lit(1e-6)).cast("int")
 
 
+def _related(u: Column, v: Column, similarity: float) -> Column:
+    """Whether two lines are of like length and, unless they are of a few words,
+    have three fifths of their distinct words in common."""
+    words = lambda line: F.array_distinct(F.split(line, " "))
+    common = let(F.struct(words(u).alias("u"), words(v).alias("v")), lambda w: (F.least(F.size(w["u"]), F.size(w["v"])) <= 2 * FEW_WORDS) | (
+        5 * F.size(F.array_intersect(w["u"], w["v"])) >= 3 * F.greatest(F.size(w["u"]), F.size(w["v"]))))
+    return F.when(F.abs(F.length(u) - F.length(v)) > _most(F.greatest(F.length(u), F.length(v)), similarity), False).otherwise(common)
+
+
 def _alike(u: Column, v: Column, similarity: float) -> Column:
     """Whether the edit distance of two lines is at most the share
-    ``1 - similarity`` of the longer one's length. It is worked out only for
-    lines of a few words and for those with half of their distinct words in
-    common, and not where swapping words in place is cheap enough."""
+    ``1 - similarity`` of the longer one's length. Where swapping words in place
+    is cheap enough, the distance need not be worked out."""
     most = _most(F.greatest(F.length(u), F.length(v)), similarity)
-    words = lambda line: F.array_distinct(F.split(line, " "))
-    related = let(F.struct(words(u).alias("u"), words(v).alias("v")), lambda w: (F.least(F.size(w["u"]), F.size(w["v"])) <= 2 * FEW_WORDS) | (
-        2 * F.size(F.array_intersect(w["u"], w["v"])) >= F.greatest(F.size(w["u"]), F.size(w["v"]))))
     swaps = F.zip_with(F.split(u, " "), F.split(v, " "), lambda a, b: F.when(a == b, 0).otherwise(F.greatest(F.length(a), F.length(b)) + 1))
     swapped = F.aggregate(swaps, F.lit(0), lambda s, x: s + F.coalesce(x, F.lit(1 << 20)))
-    return F.when((F.abs(F.length(u) - F.length(v)) > most) | ~related, False).when(swapped <= most, True).when(
+    return F.when(swapped <= most, True).when(
         F.call_function("levenshtein", u, v, F.floor(most / 8).cast("int")) >= 0, True).otherwise(  # quick for lines with few edits
         F.call_function("levenshtein", u, v, most) >= 0)
 
@@ -82,8 +87,12 @@ def _confirmed(pairs: DataFrame, lines: DataFrame, similarity: float) -> DataFra
     pairs = keep(pairs.distinct(), "line-pairs")
     ends = pairs.select(F.col("u").alias("line")).union(pairs.select("v")).distinct()
     texts = keep(sieve(lines.select("line", "norm"), ends, "line").join(ends, "line", "left_semi").dropDuplicates(["line"]), "line-texts")
-    both = pairs.join(texts.toDF("u", "text_u"), "u").join(texts.toDF("v", "text_v"), "v")
-    return keep(both.where(_alike(F.col("text_u"), F.col("text_v"), similarity)).select("u", "v"), "line-links")
+    # few bytes but much work: dealt to many tasks
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    both = pairs.repartition(tasks, "u").join(texts.toDF("u", "text_u"), "u").repartition(tasks, "v").join(texts.toDF("v", "text_v"), "v")
+    both = both.where(_related(F.col("text_u"), F.col("text_v"), similarity))
+    compared = both.repartition(tasks, "u", "v").select("u", "v", _alike(F.col("text_u"), F.col("text_v"), similarity).alias("alike"))
+    return keep(compared, "line-links").where("alike").select("u", "v")
 
 
 def similar_lines(lines: DataFrame, similarity: float) -> DataFrame:
