@@ -104,8 +104,11 @@ def test_approximate_aggregates_within_bounds(layers):
 def test_sample_is_repeatable(layers):
     _, _, silver, _ = layers
     a = analysis.sampled_avg_total_by_month(silver, "YELLOW", 0.01, 11).collect()
-    b = analysis.sampled_avg_total_by_month(silver, "YELLOW", 0.01, 11).collect()
-    assert a == b
+    b = analysis.sampled_avg_total_by_month(silver.repartition(7, "PickupHour"), "YELLOW", 0.01, 11).collect()
+    sums = lambda rows: [(*r[:3], round(r.est_avg_total, 6)) for r in rows]
+    assert sums(a) == sums(b)
+    yellow = silver.where("TaxiCategory = 'YELLOW'").count()
+    assert 0.7 * yellow < sum(r.est_trips for r in a) < 1.3 * yellow
 
 
 def test_top_zone_pairs_reads_each_feed_once(layers):

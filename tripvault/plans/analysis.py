@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripvault.functions.contract import FEEDS
+from tripvault.functions.contract import FEEDS, SILVER_COLUMNS
 from tripvault.functions.periods import parse_period_value
 from tripvault.operators.silver import dropoff_col, pickup_col, valid_bronze
 
@@ -273,14 +273,15 @@ def approx_duration_median_by_hour(silver: DataFrame, year: int = 2023, month: i
 
 
 def sampled_avg_total_by_month(silver: DataFrame, category: str = "YELLOW", fraction: float = 0.01, seed: int = 7) -> DataFrame:
-    """Estimate trips and mean total per month from a Bernoulli sample: each
-    row kept independently with probability ``fraction`` (the sample is the
-    feature here, not a shortcut)."""
+    """Estimate trips and mean total per month from a sample: each trip is kept
+    with probability ``fraction``, drawn by a hash of the trip and ``seed`` (the
+    sample is the feature here, not a shortcut). The same trips are kept however
+    the files are split; exact copies of a trip are kept together."""
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must be in (0, 1]")
-    sample = silver.where(F.col("TaxiCategory") == F.lit(category)).sample(
-        withReplacement=False, fraction=fraction, seed=seed
-    )
+    trip = [c for c in SILVER_COLUMNS if c not in ("RunId", "ProcessedAt")]
+    draw = F.pmod(F.xxhash64(F.lit(seed), *trip), F.lit(1 << 30))
+    sample = silver.where((F.col("TaxiCategory") == F.lit(category)) & (draw < F.lit(int(fraction * (1 << 30)))))
     return (
         sample.groupBy(*_KEYS_YM)
         .agg(
