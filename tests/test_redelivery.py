@@ -7,6 +7,7 @@ import pytest
 from tripvault.functions.contract import SILVER_COLUMNS
 from tripvault.operators.bronze import bronze_from_tables
 from tripvault.operators.silver import transform_silver
+from tripvault.plans import jobs
 from tripvault.plans.redelivery import Layers, publish_by_file, take_in
 from tripvault.plans.run import RunFailed, completed_runs_folder, period_run
 from tripvault.storage import switch_partitions
@@ -122,3 +123,10 @@ def test_carried_columns_leave_silver_as_it_is(spark):
     bronze = bronze_from_tables({"yellow": feed_rows(spark, "yellow", [(1, 1, 5)])}, "a", "/lake")
     row = transform_silver(bronze, "a", ("PULocationID", "DOLocationID")).first()
     assert row.__fields__ == [*SILVER_COLUMNS, "PULocationID", "DOLocationID"] and tuple(row)[-2:] == (5, 6)
+
+
+def test_bronze_needs_files_of_each_feed(spark, scratch):
+    for feed, rows in (("yellow", [(1, 1, 5)]), ("green", [(1, 1, 5)])):
+        feed_rows(spark, feed, rows).where(f"'{feed}' = 'yellow'").write.parquet(f"{scratch}/{feed}_trips.parquet")
+    with pytest.raises(FileNotFoundError, match="green"):
+        jobs.bronze_build(spark, scratch)

@@ -302,6 +302,9 @@ def lake_root(spark) -> str:
 def _build_bronze(spark, data_dir, run_id=DEFAULT_RUN_ID, table=BRONZE_TABLE):
     from tripvault.plans.pipeline import build_bronze
 
+    for feed, rows in read_feed_tables(spark, data_dir).items():
+        if rows.isEmpty():
+            raise FileNotFoundError(f"no landing file for feed '{feed}'")
     return build_bronze(spark, bronze_rows(spark, data_dir, run_id), lake_root(spark), run_id, table)
 
 
