@@ -72,23 +72,30 @@ class _WordIds(dict):
         return found
 
 
-def _token_ids(texts: pa.Array, known: _WordIds) -> list[np.ndarray]:
-    """Ids of each whole text. The tokenizer drops white space and never joins
-    across it, so a text's ids are those of its runs between white space; each
-    distinct run is looked up once and its ids are copied to its places."""
-    # a mark after a letter is a token of its own: parted, there are fewer distinct runs
-    parted = pc.replace_substring_regex(texts.fill_null(""), r"([A-Za-z])([.,]\s)", r"\1 \2")
+# A letter, then marks up to white space. The apostrophe is left out because it may
+# begin a token with letters, and ">" because it ends special tokens.
+_LETTER_MARKS = r"(\p{L})([!-&(-/:-=?@\[-`{-~]+\s)"
+
+
+def _token_ids(texts: pa.Array, known: _WordIds) -> list[pa.Buffer]:
+    """Ids of each whole text, as in :class:`_WordIds`. The tokenizer drops white
+    space and never joins across it, so a text's ids are those of its runs
+    between white space; each distinct run is looked up once and its ids are
+    copied to its places."""
+    # Marks after a letter are a token of their own, and the tokenizer lower-cases:
+    # with marks parted and in lower case, there are fewer distinct runs.
+    parted = pc.replace_substring_regex(texts.fill_null(""), _LETTER_MARKS, r"\1 \2")
     runs = pc.ascii_split_whitespace(parted)
     words = runs.flatten().dictionary_encode()
-    ids = known.of(words.dictionary.to_pylist())
-    all_ids = np.frombuffer(b"".join(ids), "<u4")
-    lengths = np.fromiter((len(x) // 4 for x in ids), np.int64, len(ids))
-    first = np.cumsum(lengths) - lengths
-    place = words.indices.to_numpy()
-    ends = np.cumsum(lengths[place])
-    out = all_ids[np.repeat(first[place] - ends + lengths[place], lengths[place]) + np.arange(ends[-1] if len(ends) else 0)]
-    bounds = np.concatenate([[0], ends])[runs.offsets.to_numpy() - runs.offsets[0].as_py()]
-    return [out[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+    special = pc.match_substring(words.dictionary, "<|")
+    lower = pc.if_else(special, words.dictionary, pc.ascii_lower(words.dictionary)).dictionary_encode()
+    ids = pa.array(known.of(lower.dictionary.to_pylist()), pa.large_binary())
+    placed = ids.take(lower.indices.take(words.indices))
+    if not len(placed):
+        return [pa.py_buffer(b"")] * len(texts)
+    ends = np.frombuffer(placed.buffers()[1], np.int64)
+    bounds = ends[runs.offsets.to_numpy() - runs.offsets[0].as_py()].tolist()
+    return [placed.buffers()[2].slice(a, b - a) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
 def _slices(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
@@ -116,7 +123,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
             for first, texts in _slices(batch.column(1)):
                 rows = []
                 for doc, found in zip(owners[first:], _token_ids(texts, known)):
-                    ids = found.tobytes() + end
+                    ids = found.to_pybytes() + end
                     rows += [(doc, i, i * length, ids[i * width : (i + 1) * width]) for i in range(-(-len(ids) // width))]
                 at = [list(x) for x in zip(*rows)] or [[], [], [], []]
                 yield pa.RecordBatch.from_arrays(
