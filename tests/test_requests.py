@@ -119,3 +119,25 @@ def test_period_parse_rows(spark, data_root):
     assert len(rows) == 2 * req.count()
     for r in rows:
         assert (r.year, r.month, r.error) == parse_bound(r.value)
+
+
+def test_rejected_requests_are_kept_with_their_reason(spark, data_root, scratch):
+    from tripvault.plans import jobs
+    from tripvault.sources.tables import read_table
+
+    data_dir = os.path.join(data_root, "odd")
+    status = jobs.request_quarantine(spark, data_dir)
+    kept = spark.read.parquet(f"{jobs.lake_root(spark)}/_rejected_requests")
+    assert kept.columns == [*read_table(spark, data_dir, "run_requests").columns, "reason"]
+    want = [(r.request_id, r.reason) for r in status.where("status = 'rejected'").collect()]
+    assert want and sorted(want, key=repr) == sorted(((r.request_id, r.reason) for r in kept.collect()), key=repr)
+
+
+def test_feed_folder_without_readable_file_is_named(spark):
+    root = "/lake/runs"
+    listing = lambda *paths: spark.createDataFrame([(f"{root}/{p}", 1) for p in paths], "path string, length long")
+    good = ["a/landing/yellow/x.parquet", "a/landing/green/y.parquet", "a/landing/other/notes.txt", "a/_done"]
+    landing.require_readable_folders(listing(*good), root)
+    for stray in ("b/landing/green/.y.parquet.part-1", "b/landing/green/old/y.parquet", "b/landing/green/y.PARQUET"):
+        with pytest.raises(FileNotFoundError, match="feed 'green' .* run 'b'"):
+            landing.require_readable_folders(listing(*good, stray), root)

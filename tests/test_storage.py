@@ -28,12 +28,18 @@ def test_bronze_and_silver_builds(spark, small, scratch):
     written = build_bronze(spark, bronze, scratch, "t1", "t_bronze")
     assert written.rows == bronze.count() == sum(df.count() for df in small.values())
     assert _multiset(spark.table("t_bronze")) == _multiset(spark.read.parquet(written.path))
-    silver = build_silver(spark, scratch, "t1", "t_bronze", "t_silver")
+    properties = {r.key: r.value for r in spark.sql("SHOW TBLPROPERTIES t_bronze").collect()}
+    assert properties[storage.ROW_COUNT] == str(written.rows)
+    # another run publishes its bronze under the same name: silver is still this run's
+    build_bronze(spark, bronze.limit(1), scratch, "other", "t_bronze")
+    silver = build_silver(spark, scratch, "t1", "t_silver")
     folder = storage.read_silver_folder(spark, silver.path)
     table = conform_silver(spark.table("t_silver"))
     assert folder.schema == table.schema
     assert _multiset(folder) == _multiset(table) == _multiset(transform_silver(bronze, "t1"))
     assert folder.select("ProcessedAt").distinct().count() == 1
+    with pytest.raises(RuntimeError, match="no folder .*/missing/bronze"):
+        build_silver(spark, scratch, "missing", "t_silver")
 
 
 def test_partition_dirs_and_replacement(spark, small, scratch):

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripvault.operators.bronze import bronze_from_tables
 from tripvault.operators.silver import pickup_months, transform_silver
 from tripvault.plans import analysis
+from tripvault.plans.table_reports import report_on_table
 from tripvault.sources.tables import read_feed_tables
 
 # Where run folders live in the lake; lineage paths are written under it.
@@ -36,28 +37,39 @@ def silver_of_months(spark: SparkSession, data_dir: str, first: tuple[int, int],
     return transform_silver(pickup_months(bronze_rows(spark, data_dir), first, last), DEFAULT_RUN_ID)
 
 
+# Session view that holds silver rows while a report by table name is planned.
+SILVER_VIEW = "silver_of_feeds"
+
+
+def _report(silver: DataFrame, report, *params) -> DataFrame:
+    """``report`` by table name, as over the published silver table: it stops
+    if the table is missing. The view only names the plan, nothing is written."""
+    silver.createOrReplaceTempView(SILVER_VIEW)
+    return report_on_table(silver.sparkSession, report, SILVER_VIEW, *params)
+
+
 def avg_total_by_month(spark, data_dir):
-    return analysis.avg_total_by_month(silver_rows(spark, data_dir), "YELLOW")
+    return _report(silver_rows(spark, data_dir), analysis.avg_total_by_month, "YELLOW")
 
 
 def avg_passengers_by_hour(spark, data_dir):
-    return analysis.avg_passengers_by_hour(silver_of_months(spark, data_dir, (2023, 5), (2023, 5)), 2023, 5)
+    return _report(silver_of_months(spark, data_dir, (2023, 5), (2023, 5)), analysis.avg_passengers_by_hour, 2023, 5)
 
 
 def trips_by_hour_category(spark, data_dir):
-    return analysis.trips_by_hour_category(silver_of_months(spark, data_dir, (2023, 2), (2023, 2)), 2023, 2)
+    return _report(silver_of_months(spark, data_dir, (2023, 2), (2023, 2)), analysis.trips_by_hour_category, 2023, 2)
 
 
 def rows_by_partition(spark, data_dir):
-    return analysis.rows_by_partition(silver_rows(spark, data_dir))
+    return _report(silver_rows(spark, data_dir), analysis.rows_by_partition)
 
 
 def avg_total_by_month_since(spark, data_dir):
-    return analysis.avg_total_by_month_since(silver_of_months(spark, data_dir, (2023, 1)), "YELLOW", 2023)
+    return _report(silver_of_months(spark, data_dir, (2023, 1)), analysis.avg_total_by_month_since, "YELLOW", 2023)
 
 
 def avg_passengers_by_hour_yellow(spark, data_dir):
-    return analysis.avg_passengers_by_hour_yellow(silver_of_months(spark, data_dir, (2023, 5), (2023, 5)), "YELLOW", 2023, 5)
+    return _report(silver_of_months(spark, data_dir, (2023, 5), (2023, 5)), analysis.avg_passengers_by_hour_yellow, "YELLOW", 2023, 5)
 
 
 def trips_by_month_category(spark, data_dir):
@@ -229,9 +241,12 @@ def feed_list_check(spark, data_dir):
 
 
 def request_quarantine(spark, data_dir):
+    """Write the rejected requests with their reason; return each request's status."""
     from tripvault.plans import requests
 
-    return requests.request_quarantine(_requests(spark, data_dir))
+    rows = _requests(spark, data_dir)
+    requests.write_rejected(rows, f"{lake_root(spark)}/_rejected_requests")
+    return requests.request_quarantine(rows)
 
 
 def landing_plan(spark, data_dir):
@@ -271,7 +286,9 @@ def _listing(spark, data_dir):
 def landing_inventory(spark, data_dir):
     from tripvault.sources import landing
 
-    return landing.landing_inventory(_listing(spark, data_dir), DEFAULT_ROOT)
+    listing = _listing(spark, data_dir)
+    landing.require_readable_folders(listing, DEFAULT_ROOT)
+    return landing.landing_inventory(listing, DEFAULT_ROOT)
 
 
 def landing_todo(spark, data_dir):
@@ -318,7 +335,7 @@ def _build_layers(spark, data_dir, run_id=DEFAULT_RUN_ID):
     from tripvault.plans.pipeline import build_silver
 
     _build_bronze(spark, data_dir, run_id)
-    return build_silver(spark, lake_root(spark), run_id, BRONZE_TABLE, SILVER_TABLE)
+    return build_silver(spark, lake_root(spark), run_id, SILVER_TABLE)
 
 
 def silver_build(spark, data_dir):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripvault.storage import require_table
 
 
-def report_on_table(spark: SparkSession, report: Callable[..., DataFrame], silver_table: str, **params) -> DataFrame:
+def report_on_table(spark: SparkSession, report: Callable[..., DataFrame], silver_table: str, *args, **params) -> DataFrame:
     """``report`` (a function of silver rows) over ``silver_table``; a clear
     error when the table is missing."""
-    return report(require_table(spark, silver_table), **params)
+    return report(require_table(spark, silver_table), *args, **params)

@@ -52,13 +52,14 @@ def publish_table(spark: SparkSession, source_path: str, table: str, table_path:
                   partition_by=(), fmt: str = "parquet", schema: str | StructType | None = None) -> None:
     """Replace catalog table ``table`` with the rows of the written folder
     ``source_path``. The table's files live at ``table_path`` (shared
-    storage), never in the folder being read."""
+    storage), never in the folder being read.
+
+    Rows aren't shuffled: a folder that is partitioned alike holds few files per
+    partition already, and the table gets about as many."""
     reader = spark.read
     if schema:
         reader = reader.schema(schema)
     df = reader.parquet(source_path)
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").format(fmt).option("path", table_path)
     if fmt == "delta":
         writer = writer.option("overwriteSchema", "true")
@@ -79,24 +80,38 @@ def link_table(spark: SparkSession, table: str, path: str) -> None:
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{quoted}'")
 
 
-def read_table_or_path(spark: SparkSession, table: str, path: str, schema: str | None = None) -> DataFrame:
-    """The catalog table when it exists, else the folder, else an error naming
-    both."""
-    if spark.catalog.tableExists(table):
-        return spark.table(table)
+ROW_COUNT = "row_count"
+
+
+def record_rows(spark: SparkSession, table: str, rows: int) -> None:
+    """Keep the number of rows published with the table, as a table property."""
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{ROW_COUNT}' = '{rows}')")
+
+
+def read_folder(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """The rows of a layer's folder, or an error naming it."""
+    reader = spark.read.schema(schema) if schema else spark.read
     try:
-        reader = spark.read
-        if schema:
-            reader = reader.schema(schema)
         df = reader.parquet(path)
         df.schema  # resolve now so a missing folder fails here
         return df
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            raise RuntimeError(f"layer not found: no table {table} and no folder {path}") from exc
+            raise RuntimeError(f"layer not found: no folder {path}") from exc
         raise
 
 
+def read_table_or_path(spark: SparkSession, table: str, path: str, schema: str | None = None) -> DataFrame:
+    """The catalog table when it exists, else the folder, else an error naming
+    both."""
+    if spark.catalog.tableExists(table):
+        return spark.table(table)
+    try:
+        return read_folder(spark, path, schema)
+    except RuntimeError as exc:
+        raise RuntimeError(f"layer not found: no table {table} and no folder {path}") from exc
+
+
 def require_table(spark: SparkSession, table: str) -> DataFrame:
     """The catalog table, or a clear error when it is missing."""
     if not spark.catalog.tableExists(table):
