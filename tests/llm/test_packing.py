@@ -2,10 +2,11 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from tripvault.llm.packing import best_fit_decreasing, pack, packed_documents, token_pieces
+from tripvault.llm.packing import _token_ids, _WordIds, best_fit_decreasing, pack, packed_documents, token_pieces
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string"
@@ -38,6 +39,17 @@ def test_documents_round_trip(odd_documents):
     assert sorted((r["doc_id"], r["piece"], r["start"], r["length"], bytes(r["ids"])) for r in rows) == sorted(want)
 
 
+def test_marks_case_and_special_tokens_keep_their_ids():
+    """Runs are parted and lower-cased before they are looked up."""
+    ends = ["the,", "É,$$$", "it's", "IT'S.", "a'", "ΑΣ.", "x\u0301,", "a<\u0338", "b=\u0338,", "İ!", "\u0958!", "\ufb1d,", "Ё,", "й!", "y|>", "z>", "c<|", "漢字,", "7.", "_d_,", "e\x01,",
+            "A<|ENDOFTEXT|>", "f<|endoftext|>", "<|endoftext|>,"]
+    texts = [*ends, *(f"{x} G" for x in ends), *(f"{x}\u00a0{x}\n" for x in ends), "", " \n", None]
+    tokenizer = Tokenizer.from_file(PATH)
+    for part in (texts, [None, ""], []):
+        found = _token_ids(pa.array(part, pa.string()), _WordIds(PATH))
+        assert [np.frombuffer(x, "<u4").tolist() for x in found] == [tokenizer.encode(x or "", add_special_tokens=False).ids for x in part]
+
+
 def test_best_fit_takes_the_tightest_sequence():
     r = random.Random(5)
     for _ in range(50):

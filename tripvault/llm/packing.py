@@ -72,9 +72,11 @@ class _WordIds(dict):
         return found
 
 
-# A letter, then marks up to white space. The apostrophe is left out because it may
-# begin a token with letters, and ">" because it ends special tokens.
-_LETTER_MARKS = r"(\p{L})([!-&(-/:-=?@\[-`{-~]+\s)"
+# A Latin or Cyrillic letter, then marks up to white space. Letters that the tokenizer
+# turns into a letter and an accent are left out (here U+0130), as the accent joins the
+# marks. So are the apostrophe, which may begin a token with letters, and ">", which
+# ends special tokens.
+_LETTER_MARKS = r"([A-Za-z\x{C0}-\x{D6}\x{D8}-\x{F6}\x{F8}-\x{12F}\x{131}-\x{24F}\x{400}-\x{481}])([!-&(-/:-=?@\[-`{-~]+\s)"
 
 
 def _token_ids(texts: pa.Array, known: _WordIds) -> list[pa.Buffer]:
