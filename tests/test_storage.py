@@ -126,3 +126,20 @@ def test_quarantine_report_from_the_written_folder(spark, data_root, scratch):
     assert back == quarantine_by_file(silver_quarantine(bronze)).collect()
     assert written.rows > 0 and sum(r["rows"] for r in back) == written.rows
     assert written.rows == sum(r["rejected"] for r in silver_reconciliation(bronze).collect())
+
+
+def test_partitioned_writes_do_not_sort(spark, small, scratch, monkeypatch):
+    """Seen from the plan of an insert made where the library writes."""
+    spark.sql("DROP TABLE IF EXISTS t_parted")
+    spark.sql(f"CREATE TABLE t_parted (a BIGINT, b BIGINT) USING parquet PARTITIONED BY (b) LOCATION '{scratch}/parted'")
+    plan = lambda: spark.sql("EXPLAIN INSERT INTO t_parted SELECT id, id % 3 FROM range(9)").first()[0]
+    assert "Sort" in plan()
+    plans, write = [], type(small["green"].write).parquet
+    monkeypatch.setattr(type(small["green"].write), "parquet", lambda self, *a, **k: (plans.append(plan()), write(self, *a, **k))[1])
+    silver = transform_silver(bronze_from_tables(small, "t9", "/lake/runs"), "t9")
+    storage.write_silver_folder(silver, f"{scratch}/silver")
+    spark.sql("DROP TABLE IF EXISTS t_unsorted")
+    storage.merge_partitions(spark, silver, "t_unsorted", f"{scratch}/merged")
+    assert len(plans) == 2 and not any("Sort" in p for p in plans)
+    assert _multiset(conform_silver(spark.table("t_unsorted"))) == _multiset(silver)
+    assert "Sort" in plan()
