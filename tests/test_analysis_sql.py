@@ -65,6 +65,15 @@ def test_trip_duplicates(spark, layers):
     assert_same(profile.trip_duplicates(read_feed_tables(spark, data_dir)), con, profile_sql.TRIP_DUPLICATES_SQL)
 
 
+def test_more_rows_are_compared_in_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(profile, "ROWS_PER_TASK", 10)
+    trips = spark.range(995).selectExpr("'a.parquet' landing_file", "id div 2 x")
+    report = profile.trip_duplicates({"green": trips})
+    assert [tuple(r) for r in report.collect()] == [("green", "a.parquet", 995, 498, 497)]
+    report.explain()
+    assert ", 100), REPARTITION_BY_NUM" in capsys.readouterr().out
+
+
 def test_order_of_results(layers):
     _, _, silver, _ = layers
     keys = [(r.PickupYear, r.PickupMonth, r.TaxiCategory) for r in analysis.rows_by_partition(silver).collect()]

@@ -10,6 +10,9 @@ from tripvault.functions.paths import file_month_col, file_year_col
 from tripvault.operators.silver import dropoff_col, pickup_col, valid_trip_col
 from tripvault.operators.standardize import contract_matches, standardized_columns
 
+# Whole rows that a task compares at a time, some 300 bytes each.
+ROWS_PER_TASK = 500_000
+
 
 def feed_of_category(category) -> F.Column:
     """Feed name of a taxi category label (inverse of the feed domain)."""
@@ -108,12 +111,14 @@ def trip_duplicates(feed_tables: dict[str, DataFrame]) -> DataFrame:
     """Exact repeated records per landing file (all columns equal, nulls equal).
 
     Rows are first grouped by their full content (a hash shuffle on the whole
-    row: copies meet in one task, and groups are only as large as the number
-    of copies of one record), then counted per file.
+    row: copies meet in one task), then counted per file. A task holds its
+    distinct rows in memory, so there are more tasks for more rows.
     """
     parts = []
     for feed, df in feed_tables.items():
-        copies = df.groupBy(*[F.col(f"`{c}`") for c in df.columns]).agg(F.count(F.lit(1)).alias("copies"))
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, df.count() // ROWS_PER_TASK + 1)
+        row = [F.col(f"`{c}`") for c in df.columns]
+        copies = df.repartition(tasks, *row).groupBy(*row).agg(F.count(F.lit(1)).alias("copies"))
         parts.append(
             copies.groupBy(LANDING_FILE_COLUMN)
             .agg(F.sum("copies").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
