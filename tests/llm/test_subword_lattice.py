@@ -5,6 +5,7 @@ import random
 from sentencepiece import SentencePieceProcessor
 
 from tripvault.llm.subword_lattice import decode, encode, encode_words, piece_table
+from tripvault.session import shared_folder
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
@@ -20,6 +21,18 @@ def test_ids_and_round_trip(spark, odd_documents):
     assert encode(docs.limit(0), pieces).collect() == []
 
 
+def test_large_texts_stay_in_their_task(spark, prose):
+    """Many words or one very long one: no word is written to disk on the way."""
+    pieces, model = piece_table(spark, PATH), SentencePieceProcessor(model_file=PATH)
+    texts = [prose(1, 20_000), prose(2, 20_000).replace(" ", "")]
+    folder = shared_folder(spark)
+    size = lambda: sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(folder) for name in names)
+    before = size()
+    encoded = encode(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), pieces)
+    assert [r.ids for r in encoded.orderBy("doc_id").collect()] == [model.encode(t) for t in texts]
+    assert size() - before < 4_000
+
+
 def test_unigram_path_has_the_best_score(spark):
     r = random.Random(4)
     scores = {"".join(p): -r.randint(5, 60) / 4 for n in (1, 2, 3) for p in itertools.product("ab", repeat=n)}
