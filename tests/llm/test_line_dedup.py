@@ -3,7 +3,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from tripvault.llm.line_dedup import without_repeated_lines
+from tripvault.llm.line_dedup import _keys, _sketch, without_repeated_lines
 
 SCHEMA = "doc_id long, text string, line string"
 
@@ -63,3 +63,10 @@ def test_odd_rows(spark, prose):
     assert sorted((str(r.doc_id), str(r.text)) for r in out.collect()) == sorted(
         [("1", "yes\n"), ("2", "other words are here"), ("3", "None"), ("4", ""), ("5", ""), ("5", ""), ("6", rows[6][1]), ("None", rows[7][1])])
     assert without_repeated_lines(out.limit(0)).collect() == []
+
+
+def test_common_short_words_bring_no_lines_together(spark, prose):
+    """Lines that have only such words in common are never compared."""
+    lines = spark.createDataFrame([(f"it is one of the best in the end {' '.join(w + str(i) for w in prose(i, 12).split())}",) for i in range(100)], "norm string")
+    keys = lines.select(_sketch(F.col("norm")).alias("sketch")).select(F.explode(_keys("sketch")).alias("key"))
+    assert keys.count() == keys.distinct().count() == 1500
