@@ -70,3 +70,19 @@ def test_common_short_words_bring_no_lines_together(spark, prose):
     lines = spark.createDataFrame([(f"it is one of the best in the end {' '.join(w + str(i) for w in prose(i, 12).split())}",) for i in range(100)], "norm string")
     keys = lines.select(_sketch(F.col("norm")).alias("sketch")).select(F.explode(_keys("sketch")).alias("key"))
     assert keys.count() == keys.distinct().count() == 1500
+
+
+def test_common_phrases_bring_no_long_lines_together(spark, prose):
+    """However many unlike lines quote a phrase, they are never compared."""
+    quote = "never before had anyone measured these distant glaciers"
+    words = lambda i, n: " ".join(f"{w}{i}" for w in prose(i, n).split())
+    lines = spark.createDataFrame([(f"{words(i, 4 + i % 8)} {quote} {words(i + 100, 36)}",) for i in range(100)], "norm string")
+    keys = lines.select(_sketch(F.col("norm")).alias("sketch")).select(F.explode(_keys("sketch")).alias("key"))
+    assert keys.count() == keys.distinct().count() == 2500
+
+
+def test_lines_meet_across_both_kinds_of_sketches(spark, prose):
+    """Copies with words added, from lines sketched as a whole to lines sketched by their ends."""
+    rows = [(i, " ".join(prose(1, 40).split()[:i]), "") for i in range(20, 41)]
+    out = without_repeated_lines(spark.createDataFrame(rows, SCHEMA))
+    assert [r.text for r in out.orderBy("doc_id").collect()] == [rows[0][1]] + [""] * 20
