@@ -82,7 +82,7 @@ def test_common_phrases_bring_no_long_lines_together(spark, prose):
 
 
 def test_lines_meet_across_both_kinds_of_sketches(spark, prose):
-    """Copies with words added, from lines sketched as a whole to lines sketched by their ends."""
+    """Copies with words added, the longer ones also sketched by their ends."""
     rows = [(i, " ".join(prose(1, 40).split()[:i]), "") for i in range(20, 41)]
     out = without_repeated_lines(spark.createDataFrame(rows, SCHEMA))
     assert [r.text for r in out.orderBy("doc_id").collect()] == [rows[0][1]] + [""] * 20
